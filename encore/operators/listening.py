@@ -113,7 +113,7 @@ def mood_by_year(fact: DataFrame, tracks: DataFrame) -> DataFrame:
         v = F.col(name)
         num = F.sum(v * F.col("c"))
         den = F.sum(F.when(v.isNotNull(), F.col("c")))
-        return (num / den).cast("double").alias(name)
+        return (num.cast("double") / den.cast("double")).alias(name)
 
     return joined.groupBy("listener_id", "calendar_year").agg(
         F.sum("c").cast("bigint").alias("plays"), weighted("valence"), weighted("energy"),
