@@ -436,6 +436,34 @@ LEFT JOIN discovery d USING (listener_id, calendar_year)""",
 }
 
 
+_STAGING_PLAY = ("m.played_at, m.ms_played, m.shuffled, m.skipped, m.reason_start, m.reason_end, m.offline, "
+                 "m.listener_id")
+
+QUERIES.update({
+    "merge_feature_cache": "SELECT * FROM merged",
+    "track_enrichment": "SELECT * FROM enriched",
+    "staging_load": f"""
+SELECT e.* EXCLUDE (track_id), m.track_id, {_STAGING_PLAY}
+FROM mp m LEFT JOIN enriched e ON e.track_id = m.track_id""",
+    "warehouse_build": """
+SELECT listener_id, date_key, track_id, artist_id, album_id, played_at, ms_played, shuffled, skipped,
+       reason_start, reason_end, offline, genre_id
+FROM fact""",
+    "enriched_json_round_trip": "SELECT * FROM enriched",
+    "enriched_csv_round_trip": """
+SELECT track_id, nullif(track_name, '') AS track_name, nullif(artist_name, '') AS artist_name,
+       nullif(album_name, '') AS album_name, nullif(album_release_date, '') AS album_release_date,
+""" + ",\n".join(
+        f"""       CASE WHEN coalesce(array_to_string({c}, '|'), '') = '' THEN []
+            ELSE [regexp_replace(x, '^\\s+|\\s+$', '', 'g') FOR x IN string_split(array_to_string({c}, '|'), '|')]
+       END AS {c}""" for c in ("all_artist_names", "track_tags", "artist_tags")) + """
+FROM enriched""",
+})
+
+# Queries whose ids are open (any distinct positive value): compared without the id column.
+OPEN_ID_COLUMNS = {"star_join": "listen_id", "staging_load": "staging_id", "warehouse_build": "listen_id"}
+
+
 def statement(name: str) -> str:
     """The full SQL statement for ``name``: shared CTEs plus its final SELECT."""
     return CTE + QUERIES[name]
