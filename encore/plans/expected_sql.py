@@ -460,6 +460,17 @@ SELECT track_id, nullif(track_name, '') AS track_name, nullif(artist_name, '') A
 FROM enriched""",
 })
 
+QUERIES.update({
+    "streaming_monthly_listening": f"""
+SELECT listener_id, CAST(year(played_at) AS INTEGER) AS calendar_year,
+       CAST(month(played_at) AS INTEGER) AS calendar_month, count(*) AS play_count,
+       {_FACT_MINUTES} AS minutes_listened
+FROM fact GROUP BY 1, 2, 3""",
+    "streaming_daily_plays": "SELECT * FROM daily",
+    "streaming_sessions": "SELECT * FROM sessions",
+    "streaming_staging_ingest": "SELECT listener_id, track_id, played_at, ms_played, reason_end, offline FROM mp",
+})
+
 # Queries whose ids are open (any distinct positive value): compared without the id column.
 OPEN_ID_COLUMNS = {"star_join": "listen_id", "staging_load": "staging_id", "warehouse_build": "listen_id"}
 
