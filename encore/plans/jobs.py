@@ -197,13 +197,16 @@ def offline_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mood_by_year(spark: SparkSession, root: str) -> DataFrame:
-    star = model(spark, root).star_schema
-    return listening.mood_by_year(star.fact, star.dim_track)
+    # Features come from the enriched track row, as in the track dimension; no genre is needed,
+    # so the fact is read without its genre joins.
+    m = model(spark, root)
+    return listening.mood_by_year(m.fact_columns("listener_id", "played_at", "track_id"), m.enriched)
 
 
 def top_artists_by_time(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    star = model(spark, root).star_schema
-    return listening.top_artists_by_time(star.fact, star.dim_artist, k)
+    m = model(spark, root)
+    return listening.top_artists_by_time(m.fact_columns("listener_id", "artist_id", "ms_played"),
+                                         m.star_schema.dim_artist, k)
 
 
 def genre_share(spark: SparkSession, root: str) -> DataFrame:
