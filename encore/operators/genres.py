@@ -19,6 +19,9 @@ UNKNOWN = "unknown"
 # Up to this many keywords are tested as literal expressions inside generated code; longer
 # vocabularies are matched with an Aho-Corasick automaton in a vectorised UDF.
 MAX_INLINE_KEYWORDS = 2000
+# Largest vocabulary read to the driver (counted first). A larger one stays a distributed
+# table and is matched exactly by joining tag substrings against it.
+MAX_DRIVER_KEYWORDS = 100_000
 
 
 def explode_tags(enriched: DataFrame) -> DataFrame:
@@ -75,10 +78,18 @@ class TagVocabulary:
     small.
     """
 
-    def __init__(self, keywords: DataFrame, blocked: DataFrame):
-        words = [r.keyword for r in keywords.select("keyword").distinct().collect() if r.keyword is not None]
-        self.match_all = any(w == "" for w in words)
-        self.keywords = sorted(w for w in words if w != "")
+    def __init__(self, keywords: DataFrame, blocked: DataFrame, max_driver_keywords: int | None = None):
+        limit = MAX_DRIVER_KEYWORDS if max_driver_keywords is None else max_driver_keywords
+        words_df = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
+        self.keyword_table = None
+        if words_df.limit(limit + 1).count() <= limit:
+            words = [r.keyword for r in words_df.collect()]
+            self.match_all = any(w == "" for w in words)
+            self.keywords = sorted(w for w in words if w != "")
+        else:
+            self.match_all = words_df.where(F.col("keyword") == "").limit(1).count() > 0
+            self.keywords = None
+            self.keyword_table = words_df.where(F.col("keyword") != "")
         self.blocked = broadcast_if_small(
             blocked.select(F.lower("tag_name").alias("_blocked_name")).distinct()
             .withColumn("_is_blocked", F.lit(True)))
@@ -99,12 +110,37 @@ class TagVocabulary:
         """
         lowered = F.lower(F.col(name_col))
         joined = tags.join(self.blocked, lowered == F.col("_blocked_name"), "left")
+        if self.keyword_table is None or self.match_all:
+            hit = self.keyword_hit(lowered)
+        else:
+            hits = self.texts_with_keyword(tags.select(lowered.alias("_text")))
+            joined = joined.join(hits, lowered == F.col("_hit_text"), "left")
+            hit = F.col("_has_keyword")
         return joined.select(
             *[tags[c] for c in tags.columns],
-            F.coalesce(self.keyword_hit(lowered), F.lit(False)).alias("keyword_hit"),
+            F.coalesce(hit, F.lit(False)).alias("keyword_hit"),
             F.coalesce(F.col("_is_blocked"), F.lit(False)).alias("blocked"),
         ).withColumn("valid", F.col("keyword_hit") & ~F.col("blocked") & (F.trim(F.col(name_col)) != ""))
 
+    def texts_with_keyword(self, texts: DataFrame) -> DataFrame:
+        """Distinct values of ``texts._text`` that contain a keyword of the keyword table.
+
+        Each distinct text is expanded into its substrings no longer than the longest keyword
+        (every start position, so whole texts are covered) and semi-joined with the keywords:
+        exact, and no side is collected or broadcast.
+        """
+        longest = self.keyword_table.agg(F.max(F.length("keyword"))).first()[0] or 0
+        if longest == 0:
+            return texts.sparkSession.createDataFrame([], "_hit_text string, _has_keyword boolean")
+        distinct = texts.where(F.length("_text") > 0).distinct()
+        subs = distinct.select("_text", F.expr(
+            f"flatten(transform(sequence(1, length(_text)), i -> "
+            f"transform(sequence(1, least({int(longest)}, length(_text) - i + 1)), n -> substring(_text, i, n))))"
+        ).alias("_subs"))
+        exploded = subs.select("_text", F.explode(F.array_distinct("_subs")).alias("keyword"))
+        matched = exploded.join(self.keyword_table, "keyword", "left_semi").select("_text").distinct()
+        return matched.select(F.col("_text").alias("_hit_text"), F.lit(True).alias("_has_keyword"))
+
 
 def genre_like_tags(tag_responses: DataFrame, vocab: TagVocabulary) -> DataFrame:
     """Every distinct tag name in the tag cache, with its keyword, blocklist and validity."""
