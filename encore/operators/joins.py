@@ -32,10 +32,18 @@ def hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
     """Keys of ``df`` holding at least ``min_rows`` rows, largest first, at most ``max_keys``."""
     if min_rows is None:
         min_rows = _conf_int(df, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") >= min_rows)
-              .orderBy(F.desc("count")).limit(max_keys))
-    return [row[key] for row in counts.collect()]
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    return hot_keys_from_counts(counts, key, "count", min_rows, max_keys)
+
+
+def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str, min_rows: int | None = None,
+                         max_keys: int = MAX_HOT_KEYS) -> list:
+    """``hot_keys`` over a table that already holds one row and one row count per key."""
+    if min_rows is None:
+        min_rows = _conf_int(counts, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
+    top = (counts.where(F.col(key).isNotNull() & (F.col(count_col) >= min_rows))
+           .orderBy(F.desc(count_col), F.asc(key)).limit(max_keys))
+    return [row[key] for row in top.select(key).collect()]
 
 
 def join_hot_split(big: DataFrame, small: DataFrame, key: str, how: str = "left",

@@ -50,6 +50,24 @@ def unique_tracks(plays: DataFrame, with_position: bool = False) -> DataFrame:
     return first.select(*cols)
 
 
+def track_summary(plays: DataFrame) -> DataFrame:
+    """``unique_tracks`` with its file position plus ``plays`` and ``first_played_at``.
+
+    One map-side-combined aggregate gives everything later steps need per track (the
+    enrichment input, hot-key counts and first play times), so the plays are scanned and
+    shuffled once for all three.
+    """
+    first = plays.groupBy("track_id").agg(
+        F.min(F.struct(F.col("export_file"), F.col("file_pos"), F.col("track_uri"), F.col("track_name"),
+                       F.col("artist_name"), F.col("album_name"))).alias("f"),
+        F.count(F.lit(1)).alias("plays"), F.min("played_at").alias("first_played_at"))
+    return first.select(
+        "track_id", F.col("f.track_uri").alias("track_uri"), F.col("f.track_name").alias("track_name"),
+        F.col("f.artist_name").alias("artist_name"), F.col("f.album_name").alias("album_name"),
+        F.col("f.export_file").alias("first_file"), F.col("f.file_pos").alias("first_pos"),
+        "plays", "first_played_at")
+
+
 def first_n_tracks(plays: DataFrame, n: int = 50) -> DataFrame:
     """The first ``n`` unique tracks in first-seen order; ``n = 0`` keeps them all."""
     tracks = unique_tracks(plays, with_position=True)

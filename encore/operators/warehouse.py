@@ -66,9 +66,14 @@ def track_first_play(staged: DataFrame) -> DataFrame:
     return staged.groupBy("track_id").agg(F.min("played_at").alias("first_played_at"))
 
 
-def played_tracks(staged: DataFrame, enriched: DataFrame) -> DataFrame:
-    """One row per played track: its first play time and enriched attributes (null if none)."""
-    return track_first_play(staged).join(enriched, "track_id", "left")
+def played_tracks(staged: DataFrame, enriched: DataFrame, first_plays: DataFrame | None = None) -> DataFrame:
+    """One row per played track: its first play time and enriched attributes (null if none).
+
+    ``first_plays`` (``track_id, first_played_at``) saves the scan of ``staged`` when the
+    caller already has it from the same plays.
+    """
+    firsts = track_first_play(staged) if first_plays is None else first_plays
+    return firsts.join(enriched, "track_id", "left")
 
 
 def dim_artist(tracks: DataFrame) -> DataFrame:

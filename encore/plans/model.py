@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators import enrich, genres, plays, warehouse
-from encore.operators.joins import hot_keys, join_hot_split
+from encore.operators.joins import hot_keys, hot_keys_from_counts, join_hot_split
 from encore.sources.history import scan_history
-from encore.session import checkpoint_root
+from encore.session import checkpoint_root, scratch_dir
+from encore.sources import store
 from encore.sources.tables import Sources
 
 
@@ -30,8 +31,10 @@ class StarSchema:
     """
 
     def __init__(self, staged: DataFrame, enriched: DataFrame, keywords: DataFrame, blocked: DataFrame,
-                 buckets: DataFrame, hot_tracks: list | None = None, materialize: bool = True):
+                 buckets: DataFrame, hot_tracks: list | None = None, materialize: bool = True,
+                 first_plays: DataFrame | None = None):
         self.staged = staged
+        self.first_plays = first_plays
         self.enriched = enriched
         self.keywords = keywords
         self.blocked_tags = blocked
@@ -58,7 +61,7 @@ class StarSchema:
     @cached_property
     def tracks(self) -> DataFrame:
         """One row per played track: first play time plus enriched attributes."""
-        return self._cut(warehouse.played_tracks(self.staged, self.enriched))
+        return self._cut(warehouse.played_tracks(self.staged, self.enriched, self.first_plays))
 
     @cached_property
     def exploded_tags(self) -> DataFrame:
@@ -164,9 +167,24 @@ class ListeningModel:
     def plays_with_ids(self) -> DataFrame:
         return warehouse.with_play_ids(self.music_plays)
 
+    @cached_property
+    def track_summary(self) -> DataFrame:
+        """Per played track: first-seen names, play count and first play time.
+
+        Enrichment, hot-key detection and the first play times all read this one table, so
+        the plays are scanned and shuffled once for the three. It is written as Parquet in
+        the shared checkpoint folder, so each reader scans only the columns it needs.
+        """
+        df = plays.track_summary(self.music_plays)
+        if not self.materialize:
+            return df
+        path = scratch_dir(df.sparkSession, "track-summary")
+        store.write_table(df, path)
+        return df.sparkSession.read.parquet(path)
+
     @cached_property
     def unique_tracks(self) -> DataFrame:
-        return plays.unique_tracks(self.music_plays)
+        return self.track_summary.select("track_id", "track_uri", "track_name", "artist_name", "album_name")
 
     @cached_property
     def merged_features(self) -> DataFrame:
@@ -183,7 +201,9 @@ class ListeningModel:
 
     @cached_property
     def hot_tracks(self) -> list:
-        return self._hot if self._hot is not None else hot_keys(self.music_plays, "track_id")
+        if self._hot is not None:
+            return self._hot
+        return hot_keys_from_counts(self.track_summary, "track_id", "plays")
 
     @cached_property
     def staging(self) -> DataFrame:
@@ -193,7 +213,8 @@ class ListeningModel:
     def star_schema(self) -> StarSchema:
         s = self.sources
         return StarSchema(self.plays_with_ids, self.enriched, s.genre_keywords, s.blocked_tags,
-                          s.genre_buckets, self.hot_tracks, self.materialize)
+                          s.genre_buckets, self.hot_tracks, self.materialize,
+                          self.track_summary.select("track_id", "first_played_at"))
 
     @property
     def fact(self) -> DataFrame:
