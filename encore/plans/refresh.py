@@ -1,4 +1,4 @@
-"""Bringing the feature and tag caches up to date through outside lookups.
+"""Bringing the track, feature and tag caches up to date through outside lookups.
 
 Pending keys are split into rounds by a hash of the key. Each round looks its keys up,
 writes the lookup results once, merges them into the cache and saves a new snapshot, so a
@@ -27,6 +27,12 @@ TAG_PAYLOAD = T.StructType([
 ])
 
 
+# A track lookup answers with the service's track object; the catalog keeps these fields.
+TRACK_PAYLOAD = T.StructType(
+    [T.StructField("id", T.StringType(), True)]
+    + [f for f in schemas.TRACK_CATALOG.fields if f.name not in ("track_id", "fetched_at")])
+
+
 def _snapshot_path(folder: str) -> str:
     return f"{folder}/snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -101,3 +107,34 @@ def refresh_tag_cache(spark: SparkSession, tracks: DataFrame, tag_cache: DataFra
         path = _snapshot_path(folder)
         store.write_table(current, path)
     return path
+
+
+def refresh_track_catalog(spark: SparkSession, tracks: DataFrame, catalog: DataFrame, fetch: Callable,
+                          folder: str, attempts: int = 5, rounds: int = 1, partitions: int | None = None) -> str:
+    """Look up the played track ids the catalog does not hold, one id per request.
+
+    ``fetch`` answers with the JSON track object (``id``, ``name``, ``artists``, ``album``
+    and the scalar fields). Only found tracks with a name are cached: a track that is not
+    found, or whose lookup failed after ``attempts`` tries, stays pending for the next run.
+    """
+    current = catalog.select(*schemas.TRACK_CATALOG.fieldNames())
+    pending = tracks.select("track_id").distinct().join(current.select("track_id"), "track_id", "left_anti")
+    path = None
+    for part in _rounds(pending, "track_id", rounds):
+        results_path = f"{folder}/lookups-{uuid.uuid4().hex[:12]}"
+        store.write_table(lookup_batches(part, "track_id", fetch, 1, attempts, partitions), results_path)
+        found = spark.read.parquet(results_path).where(F.col("status") == FOUND)
+        parsed = found.select(F.col("key").alias("track_id"), F.from_json("payload", TRACK_PAYLOAD).alias("t"))
+        no_artists = F.array().cast(T.ArrayType(schemas.ARTIST))
+        fields = [F.coalesce(F.col("t.artists"), no_artists).alias("artists") if f.name == "artists"
+                  else F.col(f"t.{f.name}").alias(f.name) for f in TRACK_PAYLOAD.fields if f.name != "id"]
+        fresh = parsed.where(F.col("t.name").isNotNull()).select(
+            "track_id", *fields, F.current_timestamp().alias("fetched_at"))
+        merged = current.join(fresh.select("track_id"), "track_id", "left_anti").unionByName(fresh)
+        path = _snapshot_path(folder)
+        store.write_table(merged, path)
+        current = spark.read.parquet(path)
+    if path is None:
+        path = _snapshot_path(folder)
+        store.write_table(current, path)
+    return path
