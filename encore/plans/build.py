@@ -152,6 +152,14 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_tables(spark, {n: f"{base}/{n}" for n in names})
 
 
+def query_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One whole table of the current published warehouse at ``root``, by name."""
+    tables = published_tables(spark, root)
+    if name not in tables:
+        raise KeyError(f"no warehouse table named {name!r}; tables: {', '.join(sorted(tables))}")
+    return tables[name]
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
@@ -257,6 +265,13 @@ def adhoc_sql(spark: SparkSession, root: str) -> DataFrame:
     return query(spark, sql, {"from_year": 2019}, published_tables(spark, wh_root))
 
 
+def query_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse from the input tables and scan its whole fact table."""
+    wh_root = scratch_dir(spark, "warehouse")
+    build_warehouse(spark, _sources(spark, root), wh_root)
+    return query_table(spark, wh_root, "fact_listening_history")
+
+
 def descriptive_report_job(spark: SparkSession, root: str) -> DataFrame:
     s = _sources(spark, root)
     wh_root = scratch_dir(spark, "warehouse")

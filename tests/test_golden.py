@@ -101,6 +101,10 @@ def test_warehouse_build_counts_and_checks(spark, root, scratch):
     fact = t["fact_listening_history"]
     assert fact.select("listen_id").distinct().count() == 8
     assert fact.agg({"ms_played": "sum"}).first()[0] == 119999 + 30001 + 30300 + 59999 + 200000 + 60000 + 45000 + 125001
+    whole = build.query_table(spark, scratch, "dim_genre")
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in t["dim_genre"].collect())
+    with pytest.raises(KeyError):
+        build.query_table(spark, scratch, "no_such_table")
 
 
 def test_streaming_sessions_match_batch(spark, root):
