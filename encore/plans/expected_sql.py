@@ -390,6 +390,20 @@ FROM fact WHERE artist_id IS NOT NULL GROUP BY 1""",
 SELECT genre_name, count(*) AS plays, count(*) FILTER (WHERE reason_end = 'fwdbtn') AS skips,
        count(*) FILTER (WHERE reason_end = 'fwdbtn') / count(*) AS skip_rate
 FROM fact GROUP BY 1""",
+    "artist_genre_profile": """
+SELECT a.artist_id, a.artist_name, ap.genre AS primary_genre, b.bucket,
+       CAST(coalesce(p.plays, 0) AS BIGINT) AS plays, CAST(coalesce(p.listeners, 0) AS BIGINT) AS listeners,
+       CASE WHEN ap.genre IS NOT NULL AND coalesce(p.plays, 0) > 0
+            THEN CAST(100 AS DOUBLE) * p.on_genre / p.plays END AS on_genre_pct
+FROM (SELECT artist_id, coalesce(artist_name, 'Unknown') AS artist_name FROM tracks_first
+      WHERE artist_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY first_played_at, track_id) = 1) a
+LEFT JOIN artist_primary ap ON ap.artist_id = a.artist_id
+LEFT JOIN buckets b ON b.genre_name = ap.genre
+LEFT JOIN (SELECT f.artist_id, count(*) AS plays, count(DISTINCT f.listener_id) AS listeners,
+                  count(*) FILTER (WHERE f.genre_name = fp.genre) AS on_genre
+           FROM fact f LEFT JOIN artist_primary fp ON fp.artist_id = f.artist_id
+           WHERE f.artist_id IS NOT NULL GROUP BY 1) p ON p.artist_id = a.artist_id""",
     "artist_year_plays": "SELECT * FROM artist_years",
     "first_year_heard": """
 SELECT listener_id, artist_id, calendar_year, plays, first_year, calendar_year = first_year AS is_new_artist_this_year

@@ -19,7 +19,7 @@ for _name in ("streaming_monthly_listening", "streaming_daily_plays", "streaming
 
 ODD_SUBSET = ["music_plays", "unique_tracks", "flatten_features", "parsed_tags", "track_enrichment",
               "explode_tags", "track_final_genre", "dim_artist", "dim_album", "dim_track", "monthly_listening",
-              "weekday_hour_minutes", "sessions", "top_artists_by_time", "year_in_review"]
+              "weekday_hour_minutes", "sessions", "top_artists_by_time", "year_in_review", "artist_genre_profile"]
 
 
 def _check(spark, folder, name):
