@@ -34,6 +34,8 @@ from encore.llm.shingles import shingle_set, split_words
 
 # Matches that a prefix may demand.
 MOST_MATCHES = 4
+# Ids are sent to every executor up to this number, about 16 MB, which saves moving the texts.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_columns(text: Column, size: int, percent: int, whole: bool) -> Column:
@@ -125,12 +127,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = (first.filter("n > 0").groupBy("words_key").agg(F.min("id").alias("rep")))
     reps = first.join(groups, (first["id"] == groups["rep"])
                       & (first["words_key"] == groups["words_key"])).select("id", "n", "shingles")
-    tokens = reps.select("id", "n", F.explode("shingles").alias("shingle"))
-    shared = (tokens.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .filter("low < high").select("shingle"))
-    met = (tokens.join(shared, "shingle", "left_semi").groupBy("id", "n").count()
-           .filter(F.col("count") >= 1 + F.floor(F.col("n") / 10)).select("id"))
-
+    tokens = reps.select("id", F.explode("shingles").alias("shingle"))
+    # Each text holds a shingle once, so a count tells whether others hold it too.
+    shared = tokens.groupBy("shingle").count().filter("count > 1").select("shingle")
+    met = (tokens.join(shared, "shingle", "left_semi").groupBy("id").count()
+           .join(reps.select("id", "n"), "id")
+           .filter(F.col("count") >= 1 + F.floor(F.col("n") / 10)).select("id").checkpoint())
+    if met.count() <= BROADCAST_IDS:
+        met = F.broadcast(met)
     texts = docs.join(met, "id", "left_semi").select(
         "id", shingle_columns(F.col("text"), size, percent, True).alias("s"))
     sets = texts.select("id", F.col("s.n_shingles").alias("n"), "s.shingles").checkpoint()

@@ -161,6 +161,9 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
     """(id, spans): starts of the windows of each document that a smaller id has too."""
     rows = (docs.select("id", F.explode_outer(runs(F.col("text"), unit)).alias("r"))
             .filter("r is not null").select("id", "r.*"))
+    # A count is less to move than ids; what is left is looked at more closely.
+    again = rows.groupBy("anchor").count().filter("count > 1").select("anchor")
+    rows = rows.join(again, "anchor", "left_semi").checkpoint()
     shared = (rows.groupBy("anchor")
               .agg(F.min("id").alias("low"), F.max("id").alias("high"),
                    (F.min("run") == F.max("run")).alias("same"))
