@@ -187,7 +187,7 @@ def test_personal_data_formats_and_redaction(spark):
         i.alias("start"), (i + 2).alias("end"), F.lit("ip").alias("kind")))
     cut = spark.createDataFrame([("é 12345",)], "text string").select(
         personal_data.redact(F.col("text"), spans))
-    assert cut.first()[0] == "é [ip]345"
+    assert cut.first()[0] == "é [ip]45"  # the second span ends one later
 
 
 def test_license_notices():
