@@ -7,21 +7,13 @@ order. A track without a valid tag of its own takes its artist's genre, else ``u
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import strip_all
 from encore.operators.joins import broadcast_if_small
 
 UNKNOWN = "unknown"
-# Up to this many keywords are tested as literal expressions inside generated code; longer
-# vocabularies are matched with an Aho-Corasick automaton in a vectorised UDF.
-MAX_INLINE_KEYWORDS = 2000
-# Largest vocabulary read to the driver (counted first). A larger one stays a distributed
-# table and is matched exactly by joining tag substrings against it.
-MAX_DRIVER_KEYWORDS = 100_000
 
 
 def explode_tags(enriched: DataFrame) -> DataFrame:
@@ -40,68 +32,21 @@ def explode_tags(enriched: DataFrame) -> DataFrame:
         "source", "key_id", "raw_tag", F.lower(F.trim("raw_tag")).alias("tag"))
 
 
-def _keyword_hit_inline(text: Column, keywords: list[str]) -> Column:
-    if not keywords:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, [F.contains(text, F.lit(k)) for k in keywords])
-
-
-def _keyword_hit_udf(text: Column, keywords: list[str]) -> Column:
-    import pandas as pd
-
-    @F.pandas_udf("boolean")
-    def contains_any(values: pd.Series) -> pd.Series:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for k in keywords:
-            automaton.add_word(k, k)
-        automaton.make_automaton()
-
-        def hit(v):
-            if v is None:
-                return None
-            for _ in automaton.iter(v):
-                return True
-            return False
-
-        return values.map(hit).astype("boolean")
-
-    return contains_any(text)
-
-
 class TagVocabulary:
     """Genre keywords and blocked tags, resolved once for every tag test of a build.
 
-    Keywords become literal ``contains`` tests (a fixed, caller-replaceable vocabulary read
-    to the driver after a size check); blocked tags are joined, broadcast only when counted
-    small.
+    Both stay tables. Keywords are joined to the substrings of each distinct tag, so a vocabulary
+    of any size takes the same way.
     """
 
-    def __init__(self, keywords: DataFrame, blocked: DataFrame, max_driver_keywords: int | None = None):
-        limit = MAX_DRIVER_KEYWORDS if max_driver_keywords is None else max_driver_keywords
-        words_df = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
-        self.keyword_table = None
-        if words_df.limit(limit + 1).count() <= limit:
-            words = [r.keyword for r in words_df.collect()]
-            self.match_all = any(w == "" for w in words)
-            self.keywords = sorted(w for w in words if w != "")
-        else:
-            self.match_all = words_df.where(F.col("keyword") == "").limit(1).count() > 0
-            self.keywords = None
-            self.keyword_table = words_df.where(F.col("keyword") != "")
+    def __init__(self, keywords: DataFrame, blocked: DataFrame):
+        words = keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct()
+        self.match_all = not words.where(F.col("keyword") == "").isEmpty()
+        self.keyword_table = words.where(F.col("keyword") != "")
         self.blocked = broadcast_if_small(
             blocked.select(F.lower("tag_name").alias("_blocked_name")).distinct()
             .withColumn("_is_blocked", F.lit(True)))
 
-    def keyword_hit(self, text: Column) -> Column:
-        """True when ``text`` contains any keyword as a literal substring."""
-        if self.match_all:
-            return text.isNotNull()
-        if len(self.keywords) <= MAX_INLINE_KEYWORDS:
-            return _keyword_hit_inline(text, self.keywords)
-        return _keyword_hit_udf(text, self.keywords)
-
     def mark(self, tags: DataFrame, name_col: str) -> DataFrame:
         """Add ``keyword_hit``, ``blocked`` and ``valid`` for the tag text in ``name_col``.
 
@@ -110,8 +55,8 @@ class TagVocabulary:
         """
         lowered = F.lower(F.col(name_col))
         joined = tags.join(self.blocked, lowered == F.col("_blocked_name"), "left")
-        if self.keyword_table is None or self.match_all:
-            hit = self.keyword_hit(lowered)
+        if self.match_all:
+            hit = lowered.isNotNull()
         else:
             hits = self.texts_with_keyword(tags.select(lowered.alias("_text")))
             joined = joined.join(hits, lowered == F.col("_hit_text"), "left")

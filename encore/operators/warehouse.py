@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import date_key, release_year
-from encore.operators.joins import join_hot_split
+from encore.operators.joins import broadcast_if_small, join_hot_split
 
 PLAY_FIELDS = ["played_at", "ms_played", "shuffled", "skipped", "reason_start", "reason_end", "offline"]
 
@@ -131,10 +131,9 @@ def fact_listening_history(staged: DataFrame, track_keys: DataFrame, hot_tracks:
 
 def star_join(fact: DataFrame, dates: DataFrame, genres: DataFrame) -> DataFrame:
     """Fact rows with calendar and genre attributes (inner joins on complete dimensions)."""
-    # Both dimensions are derived; adaptive execution broadcasts them once their measured
-    # size is known to be small (a calendar has at most 366 rows a year).
-    d = dates.select("date_key", "calendar_year", "calendar_month", "weekday_name")
-    g = genres.select("genre_id", "genre_name")
+    # Counted small, both dimensions go to the plays, which then need no shuffle on the genre.
+    d = broadcast_if_small(dates.select("date_key", "calendar_year", "calendar_month", "weekday_name"))
+    g = broadcast_if_small(genres.select("genre_id", "genre_name"))
     return (fact.join(d, "date_key").join(g, "genre_id")
             .select("listen_id", "listener_id", "played_at", "ms_played", "reason_end", "artist_id",
                     "calendar_year", "calendar_month", "weekday_name", "genre_name",

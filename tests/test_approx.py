@@ -18,7 +18,7 @@ def test_approx_distinct_tracks_within_bound(spark, data_dir):
     for listener, year, month, plays, distinct in exact:
         g_plays, g_distinct = got[(listener, year, month)]
         assert g_plays == plays
-        assert abs(g_distinct - distinct) <= max(1, 0.05 * distinct)
+        assert abs(g_distinct - distinct) <= 0.05 * distinct
 
 
 def test_approx_session_quartiles_are_real_sessions_near_rank(spark, data_dir):

@@ -83,31 +83,18 @@ def test_keyword_substrings_and_blocklist_case(spark):
     assert out == {"therapy": True, "demo": True, "chill": False, "Pop": False, " pop ": True, "   ": False}
 
 
-def test_keyword_join_path_matches_inline_path(spark):
-    keywords = spark.createDataFrame([("rap",), ("emo",), ("pop",), ("hip hop",)], "keyword string")
+def test_keywords_of_any_number_mark_the_tags_that_contain_one(spark):
+    words = ["rap", "emo", "pop", "hip hop"]
+    many = words + [f"unused keyword {i}" for i in range(5000)]
     blocked = spark.createDataFrame([("pop",)], "tag_name string")
-    names = spark.createDataFrame(
-        [("therapy",), ("demo",), ("chill",), ("Pop",), (" pop ",), ("   ",), ("",), (None,),
-         ("underground hip hop",), ("hip",), ("k-pop",), ("épopée",)], "name string")
-    inline = genres.TagVocabulary(keywords, blocked)
-    joined = genres.TagVocabulary(keywords, blocked, max_driver_keywords=1)
-    assert inline.keyword_table is None and joined.keyword_table is not None
-
-    def rows(vocab):
-        return sorted((r.name or "", r.keyword_hit, r.blocked, r.valid) for r in vocab.mark(names, "name").collect())
-
-    assert rows(joined) == rows(inline)
-
-
-def test_keyword_join_path_on_tag_cache(spark, data_dir):
-    from encore.sources.tables import Sources
-
-    s = Sources.from_dir(spark, f"{data_dir}/sf0.001")
-    inline = genres.genre_like_tags(s.tag_responses, genres.TagVocabulary(s.genre_keywords, s.blocked_tags))
-    joined = genres.genre_like_tags(
-        s.tag_responses, genres.TagVocabulary(s.genre_keywords, s.blocked_tags, max_driver_keywords=3))
-    assert sorted(joined.collect()) == sorted(inline.collect())
-    assert inline.where("valid").count() > 0
+    names = ["therapy", "demo", "chill", "Pop", " pop ", "   ", "", None, "underground hip hop", "hip",
+             "k-pop", "épopée"]
+    tags = spark.createDataFrame([(name,) for name in names], "name string")
+    expected = {name: any(word in (name or "").lower() for word in words) for name in names}
+    for keywords in (words, many):
+        vocab = genres.TagVocabulary(
+            spark.createDataFrame([(word,) for word in keywords], "keyword string"), blocked)
+        assert {row.name: row.keyword_hit for row in vocab.mark(tags, "name").collect()} == expected
 
 
 def test_genre_bucket_lookup_keeps_unmapped(spark):
