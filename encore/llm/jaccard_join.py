@@ -78,16 +78,27 @@ def first_matches(n):
     return 1 + n // 10
 
 
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it was counted small."""
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def rare_first(held: DataFrame, percent: int) -> DataFrame:
     """(id, n, matches, shingle, level): the prefixes, rarest shingle first.
 
     `level` is the least number of demanded matches whose prefix reaches the shingle, `matches`
     the number that this text demands.
     """
-    seen = held.groupBy("shingle").agg(F.count("*").alias("seen"))
-    ordered = (held.join(seen, "shingle").groupBy("id", "n")
+    seen = held.groupBy("shingle").agg(F.count("*").alias("seen")).filter("seen > 1")
+    common = held.join(seen, "shingle")
+    # Shingles of one text alone come first in its order and meet nothing, so their number will do.
+    able = (common.groupBy("id", "n").agg(F.count("*").alias("common"))
+            .filter(100 * F.col("common") >= percent * F.col("n"))
+            .select("id", (F.col("n") - F.col("common")).cast("int").alias("alone")))
+    ordered = (common.join(sent_if_small(able), "id").groupBy("id", "n", "alone")
                .agg(F.array_sort(F.collect_list(F.struct("seen", "shingle"))).alias("s")))
-    free = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int")
+    free = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") - F.col("alone")
     ordered = ordered.withColumn("s", F.slice("s", F.lit(1), free + MOST_MATCHES))
     # Texts met through the first free + m shingles; a text must be met m times to count.
     met = [F.aggregate(F.slice("s", F.lit(1), free + m), F.lit(0.0),
@@ -124,18 +135,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = docs.select("id", shingle_columns(F.col("text"), size, percent, False).alias("s"))
     first = first.select("id", "s.words_key", F.col("s.n_shingles").alias("n"),
                          "s.shingles").checkpoint()
-    groups = (first.filter("n > 0").groupBy("words_key").agg(F.min("id").alias("rep")))
-    reps = first.join(groups, (first["id"] == groups["rep"])
-                      & (first["words_key"] == groups["words_key"])).select("id", "n", "shingles")
-    tokens = reps.select("id", F.explode("shingles").alias("shingle"))
-    # Each text holds a shingle once, so a count tells whether others hold it too.
+    groups = (first.filter("n > 0").groupBy("words_key")
+              .agg(F.min("id").alias("rep"), F.first("n").alias("n")))
+    tokens = first.select("id", F.explode("shingles").alias("shingle"))
+    # Each text holds a shingle once, so a count tells whether others hold it too. Copies still
+    # count here, which costs less than to part them from the rest before.
     shared = tokens.groupBy("shingle").count().filter("count > 1").select("shingle")
     met = (tokens.join(shared, "shingle", "left_semi").groupBy("id").count()
-           .join(reps.select("id", "n"), "id")
-           .filter(F.col("count") >= 1 + F.floor(F.col("n") / 10)).select("id").checkpoint())
-    if met.count() <= BROADCAST_IDS:
-        met = F.broadcast(met)
-    texts = docs.join(met, "id", "left_semi").select(
+           .join(groups, F.col("id") == F.col("rep"))
+           .filter(F.col("count") >= 1 + F.floor(F.col("n") / 10)).select("id"))
+    texts = docs.join(sent_if_small(met), "id", "left_semi").select(
         "id", shingle_columns(F.col("text"), size, percent, True).alias("s"))
     sets = texts.select("id", F.col("s.n_shingles").alias("n"), "s.shingles").checkpoint()
     held = rare_first(sets.select("id", "n", F.explode("shingles").alias("shingle")), percent)
@@ -169,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .filter("met >= demand").select("a", "b"))
     across = across.join(links, ["a", "b"], "left_anti")
     late = linked(across, sets, percent).checkpoint()
-    copies = (first.join(groups, "words_key").select(F.col("rep").alias("a"),
+    copies = (first.join(groups.drop("n"), "words_key").select(F.col("rep").alias("a"),
                                                      F.col("id").alias("b")))
     everything = links.unionAll(late).unionAll(copies)
     labels = connected_components(everything)
