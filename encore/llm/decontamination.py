@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.text import lower_ascii, words
+from encore.llm.tidy import frees_shuffles
 
 # Letters and digits of ASCII, and everything beyond ASCII.
 LETTER_RUN = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
@@ -54,6 +55,7 @@ def shingle_rows(rows: DataFrame, sizes: list[int], *keep: str) -> DataFrame:
     return reduce(DataFrame.unionAll, map(of_size, sizes))
 
 
+@frees_shuffles
 def find_items(docs: DataFrame, items: DataFrame, window: int = 10, *, doc_id: str = "doc_id",
                doc_text: str = "text", item_id: str = "item_id",
                item_text: str = "text") -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.shingles import shingle_set, split_words
+from encore.llm.tidy import frees_shuffles
 
 # Matches that a prefix may demand.
 MOST_MATCHES = 4
@@ -127,6 +128,7 @@ def similar_length(n: Column, other: Column, percent: int) -> Column:
     return (100 * F.least(n, other)) >= (percent * F.greatest(n, other))
 
 
+@frees_shuffles
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     size: int = 5, percent: int = 75) -> DataFrame:
     """Per document: n_shingles and component_id, the smallest id reachable over links."""

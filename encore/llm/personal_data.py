@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.tidy import frees_shuffles
+
 # Java patterns of the fixed formats, in the order in which spans of one start are listed. A match
 # of `email` or `ip` can only start where a run of its first class does or the last match ended.
 FORMATS = {
@@ -135,6 +137,7 @@ def train(proposals: DataFrame, max_rows: int = 20_000,
     return model, max(threshold, 0.5)
 
 
+@frees_shuffles
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Per row: `fixed` and `spans`, arrays of (start, end, kind) sorted by start.

@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.tidy import frees_shuffles
+
 PLACE_BITS = np.uint64(28)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -183,6 +185,7 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
     return whole.unionAll(single).groupBy("id").agg(F.collect_list(span).alias("spans"))
 
 
+@frees_shuffles
 def remove_repeats(docs: DataFrame, unit: Unit, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Per document: n_units, n_removed, n_spans and the bytes that are kept."""
