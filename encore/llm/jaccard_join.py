@@ -4,6 +4,8 @@ Two sets with Jaccard similarity t or more share at least t of the larger one's
 all shingles in one order, rarest first, two such sets therefore share `m` shingles among each
 one's first (1 - t) * n + m. A longer prefix meets more sets but demands more matches: each
 document takes the `m` for which the sets met, discounted by the matches demanded, cost least.
+Where two sets meet, both sizes are known and bound the places of the matches further. Without
+that, texts that are mostly one common passage would all meet each other.
 
 The work runs in this order:
 
@@ -86,10 +88,9 @@ def sent_if_small(ids: DataFrame) -> DataFrame:
 
 
 def rare_first(held: DataFrame, percent: int) -> DataFrame:
-    """(id, n, matches, shingle, level): the prefixes, rarest shingle first.
+    """(id, n, matches, shingle, after): the prefixes, rarest shingle first.
 
-    `level` is the least number of demanded matches whose prefix reaches the shingle, `matches`
-    the number that this text demands.
+    `matches` is the number that this text demands, `after` how many of its shingles come later.
     """
     seen = held.groupBy("shingle").agg(F.count("*").alias("seen")).filter("seen > 1")
     common = held.join(seen, "shingle")
@@ -109,10 +110,10 @@ def rare_first(held: DataFrame, percent: int) -> DataFrame:
     most = F.least(F.ceil(F.col("n") * percent / 100).cast("int"), F.lit(MOST_MATCHES))
     costs = F.slice(F.array(*met), F.lit(1), most)
     ordered = ordered.withColumn("matches", F.array_position(costs, F.array_min(costs)).cast("int"))
-    return (ordered.select("id", "n", "matches", free.alias("free"),
-                           F.posexplode("s").alias("at", "x"))
+    after = F.col("n") - F.col("alone") - F.col("at") - 1
+    return (ordered.select("id", "n", "matches", "alone", F.posexplode("s").alias("at", "x"))
             .select("id", "n", "matches", F.col("x.shingle").alias("shingle"),
-                    F.greatest(F.col("at") + 1 - F.col("free"), F.lit(1)).alias("level")))
+                    after.alias("after")))
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,6 +125,45 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def early(matches: int | Column, percent: int) -> Column:
+    """Whether a shingle of x and y can be match number `matches`, or an earlier one, of a link.
+
+    Two linked sets share at least percent / (100 + percent) of their sizes' sum, so in both of
+    them all but `matches` of that number come later.
+    """
+    return ((100 + percent) * (F.least("x.after", "y.after") + matches)
+            >= percent * (F.col("x.n") + F.col("y.n")))
+
+
+def across_components(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share as many prefix shingles as they demand.
+
+    `rows` are prefixes with the text's `component` and the shingle's `main` one. Pairs are formed
+    where their first match may lie, and the further matches that they demand are counted then.
+    """
+    # The smaller text of a pair has the shorter prefix.
+    small = rows.filter((100 + percent) * (F.col("after") + 1) >= 2 * percent * F.col("n"))
+    stray = F.col("component") != F.col("main")
+
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        return (smaller.alias("x").join(larger.alias("y"), "shingle")
+                .filter((F.col("x.component") != F.col("y.component"))
+                        & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id"))
+                        & similar_length(F.col("x.n"), F.col("y.n"), percent)
+                        & early(1, percent))
+                .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
+
+    # Two texts of the main component are no pair, so one side is always taken from the others.
+    met = meet(small.filter(stray), rows).unionAll(meet(small.filter(~stray), rows.filter(stray)))
+    demand = F.least("x.matches", "y.matches")
+    return (met.distinct().join(rows.alias("x"), F.col("a") == F.col("x.id"))
+            .join(rows.alias("y"), (F.col("b") == F.col("y.id"))
+                  & (F.col("x.shingle") == F.col("y.shingle")))
+            .filter(early(demand, percent))
+            .groupBy("a", "b").agg(F.count("*").alias("met"), F.min(demand).alias("demand"))
+            .filter("met >= demand").select("a", "b"))
+
+
 def similar_length(n: Column, other: Column, percent: int) -> Column:
     return (100 * F.least(n, other)) >= (percent * F.greatest(n, other))
 
@@ -163,21 +203,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     held = held.join(labels, held["id"] == labels["node"], "left").select(
         held["*"], F.coalesce("component", "id").alias("component"))
-    # Only shingles that still lie in several components can hold a missing link. Of each, the
-    # texts outside its first component are compared with all of its texts.
+    # Only shingles that still lie in several components can hold a missing link.
     split = (held.groupBy("shingle").agg(F.min("component").alias("main"),
                                          F.max("component").alias("last")).filter("main < last"))
     open_rows = held.join(split.select("shingle", "main"), "shingle").checkpoint()
-    stray = open_rows.filter("component != main").alias("x")
-    across = (stray.join(open_rows.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
-              .filter((F.col("x.component") != F.col("y.component"))
-                      & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-                      & similar_length(F.col("x.n"), F.col("y.n"), percent)))
-    demand = F.least("x.matches", "y.matches")
-    across = (across.filter(F.greatest("x.level", "y.level") <= demand)
-              .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-              .agg(F.count_distinct("x.shingle").alias("met"), F.min(demand).alias("demand"))
-              .filter("met >= demand").select("a", "b"))
+    across = across_components(open_rows, percent)
     across = across.join(links, ["a", "b"], "left_anti")
     late = linked(across, sets, percent).checkpoint()
     copies = (first.join(groups.drop("n"), "words_key").select(F.col("rep").alias("a"),

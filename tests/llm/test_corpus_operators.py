@@ -129,7 +129,8 @@ def test_benchmark_windows(spark, docs, texts):
     assert none.filter("n_hit > 0").count() == 0 and none.count() == len(texts)
 
 
-def test_near_duplicate_components(docs, texts):
+def brute_components(texts):
+    """Shingle sets and smallest reachable ids, from comparing every text with every other."""
     sets, component = {}, {}
     for i, text in texts.items():
         words = tables_words(text, lower=True)
@@ -142,11 +143,29 @@ def test_near_duplicate_components(docs, texts):
             if both and 100 * both >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((component[a], component[b]))
                 component = {i: low if c == high else c for i, c in component.items()}
+    return sets, component
+
+
+def test_near_duplicate_components(docs, texts):
+    sets, component = brute_components(texts)
     assert len(set(component.values())) < len(texts) - 10
     for row in jaccard_join.near_duplicates(docs).collect():
         assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), component[row.doc_id])
 
 
+def test_texts_around_one_common_passage(spark):
+    """Similarities lie just below and above the limit, in texts of many lengths."""
+    pick = random.Random(3)
+    passage = [f"common{i}" for i in range(60)]
+    own = [[f"own{i}x{j}" for j in range(pick.randint(0, 24))] for i in range(90)]
+    texts = {i: " ".join(passage[pick.choice([0, 0, 3]):] + words) for i, words in enumerate(own)}
+    sets, component = brute_components(texts)
+    assert 5 < len(set(component.values())) < 85
+    made = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(made).collect()}
+    assert found == component
+
+
 @pytest.mark.parametrize("unit", [repeats.WORDS, repeats.BYTES], ids=["words", "bytes"])
 def test_repeats_go_from_later_documents(docs, texts, unit):
     size, first, units = unit.window, {}, {}
