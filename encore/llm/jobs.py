@@ -89,9 +89,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def toxicity_index(spark: SparkSession, root: str) -> toxicity.ExampleIndex:
-    labels = table(spark, root, "labels").filter(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit(table(spark, root, "documents").select("doc_id", "text")
-                        .join(labels, "doc_id"))
+    return toxicity.fit(table(spark, root, "documents"),
+                        table(spark, root, "labels").filter(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -127,19 +127,24 @@ class ExampleIndex:
     __hash__ = object.__hash__
 
 
-def fit(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", max_examples: int = 20_000, max_terms: int = 5_000,
         least_lift: float = 8.0, least_share: float = 0.03) -> ExampleIndex:
-    """Builds the index from at most `max_examples` labelled rows, chosen by a hash of the id.
+    """Builds the index from at most `max_examples` labelled ids, chosen by a hash of the id.
 
     A term counts if `least_share` of the toxic examples hold it and their share is `least_lift`
-    times that of the clean ones.
+    times that of the clean ones. Of documents that share an id, the one whose text sorts first is
+    taken; an id with several labels is toxic if one of them says so.
     """
-    rows = (examples.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                            F.col(label_col).cast("int").alias("toxic"))
-            .filter("id is not null and toxic is not null")
-            .orderBy(F.xxhash64("id"), "id").limit(max_examples)
-            .select("id", "toxic", distinct_terms(F.col("text")).alias("terms")).checkpoint())
+    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+              .filter("id is not null and toxic is not null")
+              .groupBy("id").agg(F.max("toxic").alias("toxic"))
+              .orderBy(F.xxhash64("id"), "id").limit(max_examples).checkpoint())
+    # The chosen ids are few, so they go to the texts and only their texts are moved.
+    examples = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                .join(F.broadcast(chosen), "id").groupBy("id", "toxic")
+                .agg(F.min("text").alias("text")).checkpoint())
+    rows = examples.select("id", "toxic", distinct_terms(F.col("text")).alias("terms")).checkpoint()
     sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     counts = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
@@ -151,9 +156,7 @@ def fit(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     known = F.array(*map(F.lit, idf)) if idf else F.array().cast("array<string>")
     kept = rows.select("id", "toxic", F.array_intersect("terms", known).alias("terms"))
     plain = kept.filter(F.size("terms") == 0).agg(F.avg("toxic")).first()[0]
-    near = kept.filter(F.size("terms") > 0).select("id").join(
-        examples.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.col(label_col).alias("toxic")), "id")
+    near = examples.join(kept.filter(F.size("terms") > 0).select("id"), "id")
     found = near.select("id", "toxic", known_counts(F.col("text"), tuple(idf)).alias("terms"))
     found = sorted(found.collect())
     index = ExampleIndex(idf, np.array([r["id"] for r in found]),

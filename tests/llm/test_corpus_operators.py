@@ -221,7 +221,9 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").select("doc_id", "toxic")
     rows = docs.join(labels, "doc_id")
     unseen = F.pmod("doc_id", F.lit(3)) == 0
-    index = toxicity.fit(rows.filter(~unseen))
+    index = toxicity.fit(docs, labels.filter(~unseen))
+    repeated = toxicity.fit(docs.unionAll(docs), labels.unionAll(labels).filter(~unseen))
+    assert (list(repeated.ids), repeated.idf) == (list(index.ids), index.idf)
     scored = rows.filter(unseen).select(
         "toxic", toxicity.toxicity(F.col("text"), index)["score"].alias("score")).collect()
     right = sum((row.score >= 0.3) == (row.toxic == 1) for row in scored)
