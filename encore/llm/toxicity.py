@@ -132,8 +132,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         least_lift: float = 8.0, least_share: float = 0.03) -> ExampleIndex:
     """Builds the index from at most `max_examples` labelled ids, chosen by a hash of the id.
 
-    A term counts if `least_share` of the toxic examples hold it and their share is `least_lift`
-    times that of the clean ones. Of documents that share an id, the one whose text sorts first is
+    A term counts if `least_share` of the toxic examples hold it, their share is `least_lift` times
+    that of the clean ones, and so many toxic holders are unlikely by chance for any term. Of documents that share an id, the one whose text sorts first is
     taken; an id with several labels is toxic if one of them says so.
     """
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
@@ -150,7 +150,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     counts = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("t"), F.count("*").alias("n")))
     lift = (F.col("t") / max(n_toxic, 1)) / ((F.col("n") - F.col("t") + 1) / (n_clean + 1))
-    terms = (counts.filter((F.col("t") >= max(4, least_share * n_toxic)) & (lift >= least_lift))
+    # Chernoff bound: by chance, a term has this evidence with probability exp(-evidence) at most.
+    base = (n_toxic + 1) / (n_toxic + n_clean + 2)
+    clean = F.col("n") - F.col("t")
+    evidence = (F.col("t") * F.log(F.col("t") / F.col("n") / base)
+                + F.when(clean > 0, clean * F.log(clean / F.col("n") / (1 - base))).otherwise(0))
+    beyond_chance = evidence > math.log(max(counts.count(), 1))
+    terms = (counts.filter((F.col("t") >= max(4, least_share * n_toxic)) & (lift >= least_lift)
+                           & beyond_chance)
              .orderBy(F.desc("t"), "term").limit(max_terms).collect())
     idf = {row["term"]: math.log((n_toxic + n_clean + 1) / row["n"]) for row in terms}
     known = F.array(*map(F.lit, idf)) if idf else F.array().cast("array<string>")
