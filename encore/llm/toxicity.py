@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
 Terms are words and the first letters of longer words, so that compounds of one stem meet. Those
-that toxic examples use far more often than clean ones span the space. A text is compared with the
+that toxic examples use more often than chance explains span the space, however few examples hold
+them, so that the terms of a small language count too. A text is compared with the
 examples by the exact cosine of its TF-IDF vector. The examples lie in an inverted index in blocks,
 each with the highest weight of every term: a block whose bound is below the k-th best similarity
 cannot change the result and is not opened. The neighbours vote by similarity, and the vote is
@@ -111,7 +112,7 @@ class ExampleIndex:
         # Two made-up examples per tenth stand for the vote itself where few examples fell.
         self.shares = np.maximum.accumulate((toxic + np.linspace(0.1, 1.9, 10)) / (seen + 2))
 
-    @lru_cache(maxsize=1 << 16)
+    @lru_cache(maxsize=1 << 13)
     def score_terms(self, terms: tuple[tuple[str, int], ...]) -> tuple[float, tuple[int, ...]]:
         if not terms:
             return self.no_terms, ()
@@ -128,13 +129,12 @@ class ExampleIndex:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic", max_examples: int = 20_000, max_terms: int = 5_000,
-        least_lift: float = 8.0, least_share: float = 0.03) -> ExampleIndex:
+        label_col: str = "toxic", max_examples: int = 20_000) -> ExampleIndex:
     """Builds the index from at most `max_examples` labelled ids, chosen by a hash of the id.
 
-    A term counts if `least_share` of the toxic examples hold it, their share is `least_lift` times
-    that of the clean ones, and so many toxic holders are unlikely by chance for any term. Of documents that share an id, the one whose text sorts first is
-    taken; an id with several labels is toxic if one of them says so.
+    A term counts if so many toxic holders are unlikely by chance for any term. Of documents that
+    share an id, the one whose text sorts first is taken; an id with several labels is toxic if one
+    of them says so.
     """
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
               .filter("id is not null and toxic is not null")
@@ -149,23 +149,19 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     counts = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("t"), F.count("*").alias("n")))
-    lift = (F.col("t") / max(n_toxic, 1)) / ((F.col("n") - F.col("t") + 1) / (n_clean + 1))
     # Chernoff bound: by chance, a term has this evidence with probability exp(-evidence) at most.
     base = (n_toxic + 1) / (n_toxic + n_clean + 2)
     clean = F.col("n") - F.col("t")
     evidence = (F.col("t") * F.log(F.col("t") / F.col("n") / base)
                 + F.when(clean > 0, clean * F.log(clean / F.col("n") / (1 - base))).otherwise(0))
     beyond_chance = evidence > math.log(max(counts.count(), 1))
-    terms = (counts.filter((F.col("t") >= max(4, least_share * n_toxic)) & (lift >= least_lift)
-                           & beyond_chance)
-             .orderBy(F.desc("t"), "term").limit(max_terms).collect())
+    terms = (counts.filter((F.col("t") / F.col("n") > base) & beyond_chance)
+             .orderBy(F.desc("t"), "term").collect())
     idf = {row["term"]: math.log((n_toxic + n_clean + 1) / row["n"]) for row in terms}
-    known = F.array(*map(F.lit, idf)) if idf else F.array().cast("array<string>")
-    kept = rows.select("id", "toxic", F.array_intersect("terms", known).alias("terms"))
+    kept = examples.select("id", "toxic", known_counts(F.col("text"), tuple(idf)).alias("terms"))
+    kept = kept.checkpoint()
     plain = kept.filter(F.size("terms") == 0).agg(F.avg("toxic")).first()[0]
-    near = examples.join(kept.filter(F.size("terms") > 0).select("id"), "id")
-    found = near.select("id", "toxic", known_counts(F.col("text"), tuple(idf)).alias("terms"))
-    found = sorted(found.collect())
+    found = sorted(kept.filter(F.size("terms") > 0).collect(), key=lambda row: row["id"])
     index = ExampleIndex(idf, np.array([r["id"] for r in found]),
                          np.array([r["toxic"] for r in found]), [], no_terms=plain or 0.0)
     index.vectors = [index.vector(Counter(r["terms"])) for r in found]

@@ -232,3 +232,16 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
         every = sorted((round(sum(w * other.get(t, 0) for t, w in vector.items()), 9)
                         for other in index.vectors), reverse=True)[:index.neighbours]
         assert [s for s in every if s > 0] == [s for s, _ in index.nearest(vector)]
+
+
+def test_toxic_words_of_a_small_language_count(spark):
+    """Made-up words: 8 of 308 toxic texts are in the second language."""
+    texts = ([(f"one two word{i % 40} badword", 1) for i in range(300)]
+             + [(f"one two word{i % 40} fine", 0) for i in range(1200)]
+             + [(f"uno dos voz{i % 4} malavoz", 1) for i in range(8)]
+             + [(f"uno dos voz{i % 4}", 0) for i in range(60)])
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)],
+                                 "doc_id long, text string, toxic int")
+    index = toxicity.fit(rows, rows)
+    assert index.score("uno voz9 malavoz")[0] >= 0.3
+    assert index.score("uno dos voz1")[0] < 0.3 and index.score("one two fine")[0] < 0.3
