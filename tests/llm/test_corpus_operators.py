@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -216,6 +217,20 @@ def test_license_notices():
     assert not list(licenses.find_notices(None, 0.8))
 
 
+@pytest.mark.parametrize("name, text", [
+    ("MIT", licenses.MIT), ("ISC", licenses.ISC), ("GPL-3.0", licenses.gnu_header("3")),
+    ("BSD-3-Clause", f"{licenses.BSD_3}\n\n{licenses.AS_IS}"),
+    ("BSD-2-Clause", f"{licenses.BSD_2}\n\n{licenses.AS_IS}")])
+@pytest.mark.parametrize("width", [40, 72, 10_000])
+def test_license_texts_however_wrapped(name, text, width):
+    text = text.replace("copyright holder", "Example Company").replace("AUTHORS", "WRITERS")
+    file = f"Copyright 2020 Example\n\n{textwrap.fill(text, width)}\n\nimport example\n"
+    for copies in (1, 2):
+        found = list(licenses.find_notices(file * copies, 0.8))
+        assert [row[0] for row in found] == [name] * copies
+        assert all(score > 0.9 for _, score, _ in found)
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").select("doc_id", "toxic")
