@@ -21,24 +21,46 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.filter(F.col("_found.score") < jobs.TOXIC_FROM).drop("_found")
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a column `row_key` that is unique even where ids are null or repeated.
+
+    They are written first, since a key made anew by each reader could differ.
+    """
+    path = f"{scratch_dir(spark, 'keyed')}/documents"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of the smallest id of each group, and all without an id."""
-    groups = jaccard_join.near_duplicates(docs)
-    others = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group: that of the smallest id, or any if none has an id."""
+    keyed = with_row_keys(spark, docs)
+    groups = jaccard_join.near_duplicates(keyed, id_col="row_key").select("row_key", "component_id")
+    several = groups.filter("row_key != component_id").select("component_id").distinct()
+    members = (groups.join(several, "component_id", "left_semi")
+               .join(keyed.select("row_key", "doc_id"), "row_key")
+               .select("component_id", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                                                "row_key").alias("member")).checkpoint())
+    first = members.groupBy("component_id").agg(F.min("member").alias("member"))
+    others = members.select("member.row_key").join(first.select("member.row_key"), "row_key",
+                                                   "left_anti")
+    return keyed.join(others, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents without a benchmark passage."""
-    found = decontamination.find_items(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id",
-                     "left_anti").select(docs.columns)
+    keyed = with_row_keys(spark, docs)
+    found = decontamination.find_items(keyed, jobs.table(spark, sf_dir, "benchmark"),
+                                       doc_id="row_key")
+    # The operator names its id column doc_id.
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(hit, "row_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces each span by its kind in brackets and counts the characters anew."""
-    spans = personal_data.find_personal_data(docs).filter(F.size("spans") > 0)
-    joined = docs.join(spans.select("doc_id", "spans"), "doc_id", "left")
+    keyed = with_row_keys(spark, docs)
+    spans = personal_data.find_personal_data(keyed, id_col="row_key").filter(F.size("spans") > 0)
+    joined = keyed.join(spans.select("row_key", "spans"), "row_key", "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
         personal_data.redact(F.col("text"), F.col("spans")))
     return (joined.withColumn("text", text)

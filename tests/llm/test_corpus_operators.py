@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from encore.llm import (
     byte_bpe,
     decontamination,
@@ -260,3 +261,29 @@ def test_toxic_words_of_a_small_language_count(spark):
     index = toxicity.fit(rows, rows)
     assert index.score("uno voz9 malavoz")[0] >= 0.3
     assert index.score("uno dos voz1")[0] < 0.3 and index.score("one two fine")[0] < 0.3
+
+
+def test_pipeline_with_null_and_repeated_ids(spark, scratch):
+    """Made-up texts, addresses and labels."""
+    passage = " ".join(f"benchmark{i}" for i in range(12))
+    copy = " ".join(f"copy{i}" for i in range(30))
+    rows = [(None, f"before {passage} after"), (1, f"other {passage} words"), (1, "nothing here"),
+            (None, "write to a@b.example"), (None, "or to cc@dd.example now"), (2, "ask e@f.example"),
+            (2, "longer text, then g@h.example"), (3, copy), (3, copy), (None, copy), (4, copy),
+            (5, None), (None, None)]
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text or "")) for i, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("1", passage)], "item_id string, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(5, 0)], "doc_id long, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    done = spark.read.parquet(f"{scratch}/documents.parquet")
+    for place, (name, stage) in enumerate(corpus_pipeline.STAGES[:4]):
+        stage(spark, done, scratch).write.parquet(f"{scratch}/{place}-{name}")
+        done = spark.read.parquet(f"{scratch}/{place}-{name}")
+    assert done.columns == docs.columns
+    found = Counter((row.doc_id, row.text) for row in done.collect())
+    assert found == Counter([
+        (1, "nothing here"), (None, "write to [email]"), (None, "or to [email] now"),
+        (2, "ask [email]"), (2, "longer text, then [email]"), (3, copy), (5, None), (None, None)])
