@@ -6,9 +6,9 @@ to find it: the one that is rarest in the documents. Documents are joined to the
 shingle. A match fixes where the window would start, which the document's length bounds, and the
 words there are then compared one by one.
 
-Words are equal if they are the same once A-Z is lower-cased. The join is on fully lower-cased
-words, which is cheaper and finds these and a few more; the comparison settles them. Null and empty texts have no words, hold nothing and are returned
-with zeros. An item without words is never found. Equal items are all reported. Rows that share a
+Words are equal if they are the same once A-Z is lower-cased. Both sides of the join are lower-cased
+in this way, since full lower-casing of some letters depends on their neighbours. Null and empty
+texts have no words, hold nothing and are returned with zeros. An item without words is never found. Equal items are all reported. Rows that share a
 document id are each checked; what is found in one is looked for in the others too.
 """
 
@@ -64,7 +64,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, *, doc_id: s
                        F.coalesce(F.col(doc_text), F.lit("")).alias("text"))
     owners = item_windows(items, window, item_id, item_text).withColumn(
         "window_id", F.sha2(F.array_join("window", " "), 256)).checkpoint()
-    windows = owners.select("window_id", "window", F.transform("window", F.lower).alias("w"))
+    windows = owners.select("window_id", "window", F.col("window").alias("w"))
     windows = windows.distinct()
     windows = windows.withColumn("size", F.least(F.size("w"), F.lit(SHINGLE)))
     small = owners.count() <= BROADCAST_WINDOWS
@@ -82,7 +82,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, *, doc_id: s
                            F.array().cast("array<string>").alias("item_ids"))
 
     # Places in documents of any shingle that a benchmark window has.
-    lowered = docs.select("doc_id", words(F.lower("text"), LETTER_RUN).alias("w"))
+    lowered = docs.select("doc_id", words(lower_ascii(F.col("text")), LETTER_RUN).alias("w"))
     places = (shingle_rows(lowered.withColumn("n_words", F.size("w")), sizes, "doc_id", "n_words")
               .join(sent(parts.select("shingle").distinct()), "shingle", "left_semi")
               .checkpoint())

@@ -131,6 +131,15 @@ def test_benchmark_windows(spark, docs, texts):
     assert none.filter("n_hit > 0").count() == 0 and none.count() == len(texts)
 
 
+def test_benchmark_passage_with_greek_capitals(spark):
+    """The lower case of a capital sigma depends on the letters around it."""
+    text = "Α.Σ. Ο.Σ. Ε.Σ. Α.Σ. Ο.Σ. Ε.Σ."
+    docs = spark.createDataFrame([(1, f"{text} x"), (2, "x")], "doc_id long, text string")
+    items = spark.createDataFrame([("1", text)], "item_id string, text string")
+    found = {row.doc_id: row.item_ids for row in decontamination.find_items(docs, items).collect()}
+    assert found == {1: ["1"], 2: []}
+
+
 def brute_components(texts):
     """Shingle sets and smallest reachable ids, from comparing every text with every other."""
     sets, component = {}, {}
