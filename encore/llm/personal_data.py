@@ -1,16 +1,20 @@
 """Finds personal data: fixed formats, and spans that boosted trees select.
 
 Emails, IP addresses, card numbers and phone numbers in international form are matched by
-pattern, checked, and always kept. Generators with high recall propose further spans: long mixes
-of letters and digits, and long digit groups. Gradient-boosted trees score these by format and
-context. They learn from proposals whose context or form gives them away, such as a value after
-`password=`, seen without that context, and the threshold is set on proposals they did not see.
+pattern, checked, and always kept. Generators with high recall propose further spans, which may
+overlap: long mixes of letters and digits, keys with a prefix, national phone numbers, identity
+numbers and grouped account numbers. Gradient-boosted trees score these by format and context. They
+learn from proposals whose context or form gives them away, such as a value after `password=`, half
+of them seen without that context, and the threshold is set on proposals they did not see.
 
 Offsets count code points; ends are exclusive. Null and empty texts hold nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,12 +32,30 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PROPOSAL = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9_]{12,}+"
+# Java patterns of the proposals by the kind that a selected one gets.
+PROPOSALS = [
+    ("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9_]{12,}+"),
+    ("secret", r"(?<![A-Za-z0-9])[A-Za-z]{2,10}[_-](?:[A-Za-z]{2,10}[_-])?"
+               r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+"),
+    ("phone", r"(?<![0-9+])(?:\([0-9]{2,5}\)[\x20./-]?|[0-9]{2,5}[\x20./-])[0-9]{2,4}"
+              r"(?:[\x20.-]?[0-9]{2,4}){1,3}+(?![0-9])"),
+    ("identity", r"(?<![0-9A-Za-z-])[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![0-9A-Za-z-])"),
+    ("account", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+"
+                r"(?![0-9A-Za-z])"),
+]
 BYTE = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-GIVEN_AWAY = r"(?i)(password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?$"
+# What stands before a value, or its own form, that tells its kind.
+GIVEN_AWAY = {
+    "secret": r"(?i)(password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?$",
+    "phone": r"(?i)\b(phone|tel|telephone|mobile|cell|fax|call|telefon|tél|teléfono)\b[\x20.:=]*$",
+    "identity": r"(?i)\b(ssn|social security( number| no)?|identity number|id number)\b[\x20.:=#]*$",
+    "account": r"(?i)\b(iban|account|konto|compte|cuenta)\b[\x20.:=#]*$",
+}
 KNOWN_FORM = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})$"
 CONTEXT = 24
-FEATURES = ["length", "digits", "upper", "lower", "turns", "distinct", "after_mark", "digit_first"]
+KINDS = list(GIVEN_AWAY)
+FEATURES = ["length", "digits", "upper", "lower", "turns", "distinct", "after_mark", "digit_first",
+            "prefixed", "bracket", "after_name", *(f"is_{kind}" for kind in KINDS)]
 
 
 def spans(text: Column, pattern: str, kind: str) -> Column:
@@ -87,8 +109,15 @@ def fixed_spans(text: Column) -> Column:
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
 
 
+def given_away() -> Column:
+    """Whether the context or form of a proposal in (value, before, kind) tells that it is one."""
+    named = (F.col("kind") == kind for kind in KINDS)
+    said = (F.col("before").rlike(pattern) for pattern in GIVEN_AWAY.values())
+    return reduce(or_, map(and_, named, said)) | F.col("value").rlike(KNOWN_FORM)
+
+
 def features(rows: DataFrame) -> DataFrame:
-    """Format and context features of the proposals in (value, before)."""
+    """Format and context features of the proposals in (value, before, kind)."""
     value = F.col("value")
 
     def count(letters: str) -> Column:
@@ -102,7 +131,11 @@ def features(rows: DataFrame) -> DataFrame:
         .alias("turns"),
         (F.size(F.array_distinct(F.split(value, ""))) / length).alias("distinct"),
         F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double").alias("after_mark"),
-        value.rlike("^[0-9]").cast("double").alias("digit_first"))
+        value.rlike("^[0-9]").cast("double").alias("digit_first"),
+        value.rlike("^[A-Za-z]+[_-]").cast("double").alias("prefixed"),
+        value.rlike(r"^\(").cast("double").alias("bracket"),
+        given_away().cast("double").alias("after_name"),
+        *((F.col("kind") == kind).cast("double").alias(f"is_{kind}") for kind in KINDS))
 
 
 def train(proposals: DataFrame, max_rows: int = 20_000,
@@ -111,12 +144,11 @@ def train(proposals: DataFrame, max_rows: int = 20_000,
 
     None if the proposals give no example of either class.
     """
-    marked = F.col("before").rlike(GIVEN_AWAY) | F.col("value").rlike(KNOWN_FORM)
-    rows = proposals.withColumn("label", marked.cast("double")).select("value", "before", "label")
+    rows = proposals.select("value", "before", "kind", given_away().cast("double").alias("label"))
     # Half of the given-away values lose their context, so that their form must tell.
     hidden = F.pmod(F.xxhash64("value"), F.lit(2)) == 0
     rows = rows.withColumn("before", F.when(hidden, "").otherwise(F.col("before")))
-    rows = features(rows.orderBy(F.xxhash64("value", "before")).limit(max_rows))
+    rows = features(rows.orderBy(F.xxhash64("value", "before", "kind")).limit(max_rows))
     rows = (VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
             .select("value", "label", "features").checkpoint())
     if rows.select("label").distinct().count() < 2:
@@ -142,12 +174,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Per row: `fixed` and `spans`, arrays of (start, end, kind) sorted by start.
 
-    `spans` holds the fixed ones and those that the trees select, which have kind `secret`. Ids
-    should be unique; rows that share one share what the trees select.
+    `spans` holds the fixed ones and those that the trees select, of the kinds in `KINDS`; these may
+    overlap each other. Ids should be unique; rows that share one share what the trees select.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    proposed = F.transform(spans(text, PROPOSAL, "secret"), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+    every = F.array_distinct(F.concat(*(spans(text, pattern, kind) for kind, pattern in PROPOSALS)))
+    proposed = F.transform(every, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
+        s["value"].alias("value"),
         F.substring(text, F.greatest(s["start"] + 1 - CONTEXT, F.lit(1)),
                     F.least(s["start"], F.lit(CONTEXT))).alias("before")))
     found = docs.select(F.col(id_col).alias("id"), fixed_spans(text).alias("fixed"),
@@ -161,7 +195,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id",
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features")
                              .transform(features(proposals)))
     chosen = (scored.filter(vector_to_array("probability")[1] >= threshold).groupBy("id")
-              .agg(F.collect_set(F.struct("start", "end", F.lit("secret").alias("kind")))
+              .agg(F.collect_set(F.struct("start", "end", "kind"))
                    .alias("chosen")))
     free = F.filter("chosen", lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["end"])
                                                   & (c["start"] < s["end"])))

@@ -220,6 +220,34 @@ def test_personal_data_formats_and_redaction(spark):
     assert cut.first()[0] == "é [ip]45"  # the second span ends one later
 
 
+def test_personal_data_that_the_trees_select(spark):
+    """Made-up numbers and keys, most with a name before them, among codes that are none."""
+    pick = random.Random(4)
+
+    def digits(n):
+        return "".join(pick.choices("0123456789", k=n))
+
+    def key():
+        return "ghp_" + "".join(pick.choices("abcdefghijkABCDEFGHIJK0123456789", k=36))
+
+    makers = {
+        "phone": ("phone: ", lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"),
+        "identity": ("SSN: ", lambda: f"{digits(3)}-{digits(2)}-{digits(4)}"),
+        "account": ("IBAN: ", lambda: f"DE{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)} "
+                                      f"{digits(2)}"),
+        "secret": ("token = ", key)}
+    made = [(kind, name if i % 8 else "see ", make()) for kind, (name, make) in makers.items()
+            for i in range(80)]
+    others = [f"in {digits(2)} {digits(3)} {digits(3)} parts, build{digits(9)}" for _ in range(300)]
+    texts = [f"Text, {name}{value} and more" for _, name, value in made] + others
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: {(s.kind, texts[row.doc_id][s.start:s.end]) for s in row.spans}
+             for row in personal_data.find_personal_data(docs).collect()}
+    for i, (kind, _, value) in enumerate(made):
+        assert (kind, value) in found[i], texts[i]
+    assert sum(bool(found[i]) for i in range(len(made), len(texts))) <= 0.1 * len(others)
+
+
 def test_license_notices():
     found = list(licenses.find_notices("Some text. Licensed under the apache license, version 2.0.\n"
                                        "Released under the MIT License.\nNo licence here.", 0.8))
