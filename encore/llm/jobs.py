@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import (
     byte_bpe,
+    chat_format,
     decontamination,
     jaccard_join,
     licenses,
@@ -134,3 +135,24 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by shared word 5-grams, named by their smallest id."""
     return jaccard_join.near_duplicates(table(spark, root, "documents"))
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations written in the chat format, and digests of what is read back from it.
+
+    `rows` holds a row for each turn: conv_id, turn, role, text.
+    """
+    record = F.to_variant_object(F.struct("role", "text"))
+    turns = rows.select("conv_id", "turn", chat_format.canonical_turns(record).alias("turns"))
+    chats = chat_format.gather_turns(turns, "conv_id", "turn").select(
+        "conv_id", chat_format.write_chat(F.col("turns")).alias("chat"))
+    formatted = F.col("chat.formatted")
+    back = chats.select("conv_id", chat_format.read_chat(formatted).alias("turns"),
+                        chat_format.loss_text(formatted, F.col("chat.loss")).alias("loss"),
+                        F.char_length(formatted).cast("long").alias("formatted_chars"))
+    listed = F.array_join(F.transform("turns", lambda turn: F.concat(
+        turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       hashed(listed).alias("turns_sha256"),
+                       F.char_length("loss").cast("long").alias("loss_chars"),
+                       hashed(F.col("loss")).alias("loss_sha256"), "formatted_chars")
