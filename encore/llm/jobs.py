@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from encore.llm import (
     byte_bpe,
     chat_format,
+    collocations,
     decontamination,
     jaccard_join,
     licenses,
@@ -156,3 +157,8 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
                        hashed(listed).alias("turns_sha256"),
                        F.char_length("loss").cast("long").alias("loss_chars"),
                        hashed(F.col("loss")).alias("loss_sha256"), "formatted_chars")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, root, "documents"))
