@@ -12,6 +12,7 @@ from encore.llm import (
     chat_format,
     collocations,
     decontamination,
+    divergence,
     jaccard_join,
     licenses,
     personal_data,
@@ -162,3 +163,8 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one apart."""
+    return divergence.source_divergence(table(spark, root, "documents"))
