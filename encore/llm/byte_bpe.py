@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Sequence
+from array import array
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -24,10 +25,16 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# Pieces whose ids a worker remembers; others are merged again.
-REMEMBERED_PIECES = 1 << 18
 NO_PAIR = 1 << 62
-WIDE_SPACE = re.compile(r"\s\s")
+# Children of a node of the segment tree.
+FANOUT = 16
+# A word with the white space character before it, or the white space before that. `re` also takes the
+# four separators from U+001C for white space; `SPLIT_PATTERN` does not.
+WORD = re.compile(r"[^\S\x1c-\x1f]?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])")
+# A worker remembers the ids of short words, up to so many bytes in all.
+LONGEST_REMEMBERED = 40
+REMEMBERED_BYTES = 48 << 20
+ENTRY_BYTES = 180
 
 
 def read_ranks(path: str) -> bytes:
@@ -45,44 +52,39 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> Sequence[int]:
     """Ids of one piece: lowest-ranked pair first, leftmost among equals."""
     n = len(piece)
-    if piece in ranks:
-        return (ranks[piece],)
-    leaves = 1 << (n - 1).bit_length()
-    tree = [NO_PAIR] * (2 * leaves)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i:i + 2])
-        if rank is not None:
-            tree[leaves + i] = rank * n + i
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    whole = ranks.get(piece)
+    if whole is not None:
+        return (whole,)
+    pairs = [ranks.get(piece[i:i + 2]) for i in range(n)]
+    pairs[-1] = None
+    leaves = [NO_PAIR if rank is None else rank * n + i for i, rank in enumerate(pairs)]
+    # Each node above the leaves is the least of its FANOUT children; up to that many need none.
+    levels = [leaves]
+    while len(levels[-1]) > FANOUT:
+        below = levels[-1]
+        levels.append([min(below[i:i + FANOUT]) for i in range(0, len(below), FANOUT)])
+    top, inner = levels[-1], list(zip(levels, levels[1:]))
     end = list(range(1, n + 1))
     before = list(range(-1, n))
 
     def put(start: int, value: int) -> None:
-        node = leaves + start
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == least:
-                return
-            tree[node] = least
-
-    def rank_pair(start: int) -> int:
-        if end[start] == n:
-            return NO_PAIR
-        rank = ranks.get(piece[start:end[end[start]]])
-        return NO_PAIR if rank is None else rank * n + start
-
-    while tree[1] != NO_PAIR:
-        start = tree[1] % n
+        leaves[start] = value
+        for below, above in inner:
+            start //= FANOUT
+            above[start] = min(below[start * FANOUT:(start + 1) * FANOUT])
+
+    while (least := min(top)) != NO_PAIR:
+        start = least % n
         absorbed = end[start]
-        end[start] = end[absorbed]
-        before[end[start]] = start
+        stop = end[start] = end[absorbed]
+        before[stop] = start
         put(absorbed, NO_PAIR)
-        put(start, rank_pair(start))
-        if before[start] >= 0:
-            put(before[start], rank_pair(before[start]))
+        rank = ranks.get(piece[start:end[stop]]) if stop < n else None
+        put(start, NO_PAIR if rank is None else rank * n + start)
+        left = before[start]
+        if left >= 0:
+            rank = ranks.get(piece[left:stop])
+            put(left, NO_PAIR if rank is None else rank * n + left)
 
     ids, start = [], 0
     while start < n:
@@ -91,44 +93,57 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> Sequence[int]:
     return ids
 
 
+class WordIds(dict):
+    """Ids of words as bytes of int32, remembered up to a number of bytes.
+
+    When half of that is full, words that were not asked for since the last time are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+        self.held = 0
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self.held += ENTRY_BYTES + len(word) + len(ids)
+            if self.held > REMEMBERED_BYTES // 2:
+                self.older, self.held = dict(self), 0
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts under one rank file and split pattern."""
 
     def __init__(self, rank_file: bytes, pattern: str):
         self.ranks = parse_ranks(rank_file)
         self.pieces = regex.compile(pattern)
-        self.piece = lru_cache(maxsize=REMEMBERED_PIECES)(self.encode_piece)
-        self.word = lru_cache(maxsize=REMEMBERED_PIECES)(self.encode_span)
-        self.spaced_word = lru_cache(maxsize=REMEMBERED_PIECES)(self.encode_spaced)
-
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        return tuple(merge_piece(piece.encode(), self.ranks))
-
-    def encode_span(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.piece, self.pieces.findall(text))))
+        self.known_pieces = WordIds(self.encode_piece)
+        self.known_words = WordIds(self.encode_word)
+        self.plain = pattern == SPLIT_PATTERN
 
-    def encode_spaced(self, word: str) -> tuple[int, ...]:
-        return self.encode_span(" " + word)
+    def encode_piece(self, piece: str) -> bytes:
+        return array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.piece, self.pieces.findall(text))))
+    def encode_word(self, word: str) -> bytes:
+        return b"".join(map(self.known_pieces.__getitem__, self.pieces.findall(word)))
 
-    def encode_words(self, text: str) -> list[int]:
-        """The same for `SPLIT_PATTERN`, whose pieces end before a lone space or line end.
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text.
 
-        So whole words can be remembered. Where white space meets white space that does not
-        hold, and the pattern is applied to the text as a whole.
+        No piece of `SPLIT_PATTERN` crosses the bounds of `WORD`, so a text is cut there and the ids
+        of whole words are remembered.
         """
-        if WIDE_SPACE.search(text):
-            return self.encode(text)
-        ids: list[int] = []
-        line_end = self.word("\n")
-        for line in text.split("\n"):
-            first, *others = line.split(" ")
-            ids.extend(self.word(first))
-            ids.extend(chain.from_iterable(map(self.spaced_word, others)))
-            ids.extend(line_end)
-        return ids[:-len(line_end)]
+        if self.plain:
+            ids = map(self.known_words.__getitem__, WORD.findall(text))
+        else:
+            ids = map(self.known_pieces.__getitem__, self.pieces.findall(text))
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -136,14 +151,34 @@ def encoder(rank_file: bytes, pattern: str) -> Encoder:
     return Encoder(rank_file, pattern)
 
 
+class Decoder:
+    """The bytes of every token, one after another."""
+
+    def __init__(self, rank_file: bytes):
+        tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
+        ordered = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
+        self.known = np.array([rank in tokens for rank in range(len(ordered))])
+        self.sizes = np.array([len(token) for token in ordered])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(ordered), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.known) or not self.known[ids].all()):
+            raise ValueError("token id outside the vocabulary")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self.starts[ids] - ends + sizes, sizes)
+        return self.data[shift + np.arange(len(shift))].tobytes()
+
+
 @lru_cache(maxsize=2)
-def token_bytes(rank_file: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(rank_file).items()}
+def decoder(rank_file: bytes) -> Decoder:
+    return Decoder(rank_file)
 
 
-def encode_text(text: str, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> list[int]:
-    known = encoder(rank_file, pattern)
-    return known.encode_words(text) if pattern == SPLIT_PATTERN else known.encode(text)
+def id_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
 
 
 def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
@@ -151,8 +186,8 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
 
     @F.arrow_udf("array<int>")
     def encode_batch(texts: pa.Array) -> pa.Array:
-        ids = (encode_text(value.as_py() or "", rank_file, pattern) for value in texts)
-        return pa.array([pa.array(row, pa.int32()) for row in ids], pa.list_(pa.int32()))
+        known = encoder(rank_file, pattern)
+        return id_lists([known.encode(text.as_py() or "") for text in texts])
 
     return encode_batch(text)
 
@@ -162,8 +197,21 @@ def decode(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode_batch(batch: pa.Array) -> pa.Array:
-        token = token_bytes(rank_file).__getitem__
-        rows = (row.values.to_numpy().tolist() if row.is_valid else [] for row in batch)
-        return pa.array([b"".join(map(token, row)) for row in rows], pa.binary())
+        known = decoder(rank_file)
+        rows = (row.values.to_numpy() if row.is_valid else np.empty(0, np.int32) for row in batch)
+        return pa.array([known.decode(row) for row in rows], pa.binary())
 
     return decode_batch(ids)
+
+
+def encode_and_decode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """struct<ids array<int>, decoded binary>: a text's ids and what they stand for, in one pass."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def code_batch(texts: pa.Array) -> pa.Array:
+        known, back = encoder(rank_file, pattern), decoder(rank_file)
+        rows = [known.encode(text.as_py() or "") for text in texts]
+        return pa.StructArray.from_arrays(
+            [id_lists(rows), pa.array(map(back.decode, rows), pa.binary())], ["ids", "decoded"])
+
+    return code_batch(text)

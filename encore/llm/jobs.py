@@ -57,11 +57,11 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of each document, and what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS))
     coded = table(spark, root, "documents").select(
-        "doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+        "doc_id", byte_bpe.encode_and_decode(F.col("text"), ranks).alias("coded"))
     return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        hashed(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        hashed(byte_bpe.decode(F.col("ids"), ranks)).alias("decoded_sha256"))
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        hashed(F.array_join(F.col("coded.ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        hashed(F.col("coded.decoded")).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

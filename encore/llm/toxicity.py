@@ -14,12 +14,13 @@ among those without known terms.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
+import pickle
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 
 STEM = 5
 BLOCK = 64
+# Scores that an index remembers for texts with the same known terms.
+SCORES_HELD = 1 << 13
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -62,6 +65,7 @@ class ExampleIndex:
     shares: np.ndarray = field(default_factory=lambda: np.linspace(0.05, 0.95, 10))
 
     def __post_init__(self):
+        self.scored: dict[tuple, tuple[float, tuple[int, ...]]] = {}
         self.n_blocks = -(-len(self.vectors) // BLOCK)
         self.peaks = {term: np.zeros(self.n_blocks) for term in self.idf}
         self.postings: dict[tuple[str, int], list[tuple[int, float]]] = {}
@@ -112,21 +116,22 @@ class ExampleIndex:
         # Two made-up examples per tenth stand for the vote itself where few examples fell.
         self.shares = np.maximum.accumulate((toxic + np.linspace(0.1, 1.9, 10)) / (seen + 2))
 
-    @lru_cache(maxsize=1 << 13)
     def score_terms(self, terms: tuple[tuple[str, int], ...]) -> tuple[float, tuple[int, ...]]:
         if not terms:
             return self.no_terms, ()
-        found = self.nearest(self.vector(Counter(dict(terms))))
-        share = float(np.interp(10 * self.vote(found) - 0.5, np.arange(10), self.shares))
-        return share, tuple(int(self.ids[i]) for _, i in found[:5])
+        if terms not in self.scored:
+            found = self.nearest(self.vector(Counter(dict(terms))))
+            share = float(np.interp(10 * self.vote(found) - 0.5, np.arange(10), self.shares))
+            if len(self.scored) >= SCORES_HELD:
+                self.scored.clear()
+            self.scored[terms] = share, tuple(int(self.ids[i]) for _, i in found[:5])
+        return self.scored[terms]
 
     def score(self, text: str | None) -> tuple[float, tuple[int, ...]]:
         """Score from 0 to 1 and the ids of the five nearest examples."""
         known = {term: n for term, n in text_terms(text).items() if term in self.idf}
         return self.score_terms(tuple(sorted(known.items())))
 
-    __hash__ = object.__hash__
-
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic", max_examples: int = 20_000) -> ExampleIndex:
@@ -186,10 +191,11 @@ def toxicity(text: Column, index: ExampleIndex) -> Column:
     """struct<score double, evidence array<bigint>> for each text."""
     state = (index.idf, index.ids, index.toxic, index.vectors, index.neighbours, index.no_terms,
              index.shares)
+    key = hashlib.sha256(pickle.dumps(state)).hexdigest()
 
     @F.arrow_udf("struct<score: double, evidence: array<bigint>>")
     def score_batches(texts: pa.Array) -> pa.Array:
-        known = worker_index(state)
+        known = worker_index(key, state)
         found = [known.score(text.as_py()) for text in texts]
         return pa.StructArray.from_arrays(
             [pa.array([score for score, _ in found], pa.float64()),
@@ -198,11 +204,13 @@ def toxicity(text: Column, index: ExampleIndex) -> Column:
     return score_batches(text)
 
 
-BUILT: dict[int, tuple] = {}
+BUILT: dict[str, ExampleIndex] = {}
 
 
-def worker_index(state: tuple) -> ExampleIndex:
-    """The index of a task, built once for all of its batches."""
-    if BUILT.get(0, (None,))[0] is not state:
-        BUILT[0] = state, ExampleIndex(*state)
-    return BUILT[0][1]
+def worker_index(key: str, state: tuple) -> ExampleIndex:
+    """The index with this fingerprint. A worker builds it once for all of its tasks and keeps only
+    the last one."""
+    if key not in BUILT:
+        BUILT.clear()
+        BUILT[key] = ExampleIndex(*state)
+    return BUILT[key]
