@@ -70,9 +70,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds token ids and whether they decode to the text again."""
     ranks = byte_bpe.read_ranks(jobs.tokenizer_file(jobs.BYTE_RANKS))
-    coded = docs.withColumn("token_ids", byte_bpe.encode(F.col("text"), ranks))
-    same = byte_bpe.decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.withColumn("round_trip", same)
+    coded = byte_bpe.encode_and_decode(F.col("text"), ranks)
+    same = F.col("_coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return docs.withColumn("_coded", coded).withColumns(
+        {"token_ids": F.col("_coded.ids"), "round_trip": same}).drop("_coded")
 
 
 STAGES = [
