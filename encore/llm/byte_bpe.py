@@ -33,7 +33,7 @@ FANOUT = 16
 WORD = re.compile(r"[^\S\x1c-\x1f]?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])")
 # A worker remembers the ids of short words, up to so many bytes in all.
 LONGEST_REMEMBERED = 40
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 96 << 20
 ENTRY_BYTES = 180
 
 
@@ -131,6 +131,9 @@ class Encoder:
         return array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
 
     def encode_word(self, word: str) -> bytes:
+        letters = word[1:] if word[0] == " " else word
+        if letters.isascii() and letters.isalpha():
+            return self.encode_piece(word)
         return b"".join(map(self.known_pieces.__getitem__, self.pieces.findall(word)))
 
     def encode(self, text: str) -> np.ndarray:

@@ -1,14 +1,15 @@
 """Phrases whose words occur together far more often than apart, found by prefix-free parsing.
 
-Texts are lower-cased (A-Z) and cut at punctuation and line ends; phrases never cross such a cut. The
-words in between are parsed into chunks: a chunk ends where a hash of two neighbouring words says so,
-wherever that is in a text, so that equal passages give equal chunks. Each chunk also holds the first
-words of the next one, but a phrase counts only in the chunk in which it starts. Phrases are then
-counted inside distinct chunks, weighted by how often the chunk occurs.
+Texts are lower-cased (A-Z) and cut at punctuation and line ends; phrases never cross such a cut. Words
+too rare for any phrase cut them as well. The runs of words in between are parsed into chunks: in a
+long run a chunk ends where a hash of two neighbouring words says so, wherever that is in a text, so
+that equal passages give equal chunks. Each chunk also holds the first words of the next one, but a
+phrase counts only in the chunk in which it starts. Phrases are then counted inside distinct chunks,
+weighted by how often the chunk occurs.
 
-Longer phrases are counted only where all shorter ones inside them are frequent. The frequent ones are
-marked in a bit field of fixed size. Two phrases may share a bit, which lets a phrase through that the
-exact count then drops; none is lost.
+Phrases of three and more words are counted only where all pairs inside them are frequent. Frequent
+words and pairs are marked in bit fields of fixed size. Two of them may share a bit, which lets some
+through that the exact count then drops; none is lost.
 
 Null texts have no words and a null language is `und`. Empty tables give no phrases.
 """
@@ -23,7 +24,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.tidy import frees_shuffles
@@ -34,41 +35,53 @@ LONGEST = 4
 CHUNK_WORDS = 16
 FIELD_BITS = 27
 CUT = re.compile(rb"[.,;:!?\n\x0b\x0c\r]+")
+# Lower-cases A-Z and turns the cuts into spaces.
+UNCUT = bytes(32 if CUT.match(bytes([byte])) else byte for byte in range(256)).lower()
 # Texts parsed and phrases held at once in a task.
 TEXTS_AT_ONCE = 500
 PHRASES_HELD = 400_000
+# The phrase that carries the number of all words of a language.
+ALL_WORDS = b""
 
 
-def parse_text(text: str | None) -> Iterator[tuple[bytes, int]]:
-    """(chunk, number of words that start in it) for the chunks of a text."""
-    for piece in CUT.split((text or "").encode().lower()):
-        words = piece.split()
-        if not words:
-            continue
-        pairs = zip(words, words[1:])
-        ends = [i for i, (a, b) in enumerate(pairs, 1) if crc32(b, crc32(a)) % CHUNK_WORDS == 0]
-        start = 0
-        for end in (*ends, len(words)):
-            yield b" ".join(words[start:end + LONGEST - 1]), end - start
-            start = end
+def parse_text(text: str | None, known: dict[bytes, int]) -> Iterator[tuple[bytes, int]]:
+    """(chunk, number of words that start in it) for the runs of known words in a text."""
+    words = CUT.sub(b" . ", (text or "").encode().lower()).split()
+    for run in b" ".join([word if known[word] else b"." for word in words]).split(b"."):
+        run = run.strip()
+        n = run.count(b" ") + 1
+        if 1 < n <= CHUNK_WORDS:
+            yield run, n
+        elif n > 1:
+            words = run.split()
+            pairs = zip(words, words[1:])
+            ends = [i for i, (a, b) in enumerate(pairs, 1) if crc32(b, crc32(a)) % CHUNK_WORDS == 0]
+            for start, end in zip((0, *ends), (*ends, n)):
+                yield b" ".join(words[start:end + LONGEST - 1]), end - start
 
 
-def parse_chunks(docs: DataFrame) -> DataFrame:
-    """(lang, chunk, starts, weight) of each distinct chunk of `docs` (lang, text)."""
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield list(zip(*map(pa.Array.to_pylist, batch.slice(at, TEXTS_AT_ONCE))))
+
+
+def parse_chunks(texts: DataFrame, known_words: BitField) -> DataFrame:
+    """(lang, chunk, starts, weight) of each distinct chunk of `texts` (lang, text)."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                found = Counter((lang, *chunk) for lang, text in zip(*map(pa.Array.to_pylist, part))
-                                for chunk in parse_text(text))
-                langs, chunks, starts = zip(*found) if found else ((),) * 3
-                yield pa.record_batch([pa.array(langs, pa.string()), pa.array(chunks, pa.string()),
-                                       pa.array(starts, pa.int32()),
-                                       pa.array(found.values(), pa.int64())],
-                                      ["lang", "chunk", "starts", "weight"])
-
-    rows = docs.mapInArrow(parse, "lang string, chunk string, starts int, weight bigint")
+        known: dict[str, KnownWords] = {}
+        for batch in text_batches(batches):
+            for lang in {lang for lang, _ in batch} - known.keys():
+                known[lang] = KnownWords(known_words.test(lang))
+            found = Counter((lang, *chunk) for lang, text in batch
+                            for chunk in parse_text(text, known[lang]))
+            langs, chunks, starts = zip(*found) if found else ((),) * 3
+            yield pa.record_batch([pa.array(langs, pa.string()), pa.array(chunks, pa.string()),
+                                   pa.array(starts, pa.int32()), pa.array(found.values(), pa.int64())],
+                                  ["lang", "chunk", "starts", "weight"])
+
+    rows = texts.mapInArrow(parse, "lang string, chunk string, starts int, weight bigint")
     return rows.groupBy("lang", "chunk", "starts").agg(F.sum("weight").alias("weight"))
 
 
@@ -110,18 +123,38 @@ class KnownWords(dict):
         return found
 
 
+def held_rows(held: dict[str, Counter]) -> pa.RecordBatch:
+    langs = [lang for lang, counts in held.items() for _ in range(len(counts))]
+    return pa.record_batch(
+        [pa.array(langs, pa.string()),
+         pa.array([phrase for counts in held.values() for phrase in counts], pa.string()),
+         pa.array([n for counts in held.values() for n in counts.values()], pa.int64())],
+        ["lang", "phrase", "f"])
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """(lang, phrase, f) of each word, and of `ALL_WORDS`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, Counter] = defaultdict(Counter)
+        for batch in text_batches(batches):
+            for lang, text in batch:
+                words = (text or "").encode().translate(UNCUT).split()
+                held[lang].update(words)
+                held[lang][ALL_WORDS] += len(words)
+            if sum(map(len, held.values())) > PHRASES_HELD:
+                yield held_rows(held)
+                held.clear()
+        yield held_rows(held)
+
+    return (texts.mapInArrow(count, "lang string, phrase string, f bigint")
+            .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
+
+
 def count_phrases(chunks: DataFrame, pick: Callable[[str], Callable[[list[bytes], int], list[bytes]]]
                   ) -> DataFrame:
     """(lang, phrase, f) for the phrases that `pick(lang)` chooses from a chunk's words."""
 
-    def rows(held: dict[str, Counter]) -> pa.RecordBatch:
-        langs = [lang for lang, counts in held.items() for _ in range(len(counts))]
-        return pa.record_batch(
-            [pa.array(langs, pa.string()),
-             pa.array([phrase for counts in held.values() for phrase in counts], pa.string()),
-             pa.array([n for counts in held.values() for n in counts.values()], pa.int64())],
-            ["lang", "phrase", "f"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = defaultdict(Counter)
         choose = {}
@@ -136,38 +169,23 @@ def count_phrases(chunks: DataFrame, pick: Callable[[str], Callable[[list[bytes]
                     for phrase in phrases:
                         held[lang][phrase] += weight
             if sum(map(len, held.values())) > PHRASES_HELD:
-                yield rows(held)
+                yield held_rows(held)
                 held.clear()
-        yield rows(held)
+        yield held_rows(held)
 
     return (chunks.select("lang", "chunk", "starts", "weight")
             .mapInArrow(count, "lang string, phrase string, f bigint")
             .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
 
 
-def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase, size, f) for phrases of up to `LONGEST` words that occur `least` times."""
+def longer_phrases(pairs: BitField) -> Callable[[str], Callable[[list[bytes], int], list[bytes]]]:
+    """Chooses phrases of three words and more whose pairs are all marked."""
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        return counts.filter(F.col("f") >= least).checkpoint()
-
-    words = frequent(count_phrases(chunks, lambda lang: lambda words, starts: words[:starts]))
-    known_words = BitField(words)
-
-    def pick_pairs(lang: str):
-        known = KnownWords(known_words.test(lang))
-        return lambda words, starts: [a + b" " + b for a, b in zip(words[:starts], words[1:])
-                                      if known[a] and known[b]]
-
-    pairs = frequent(count_phrases(chunks, pick_pairs))
-    known_pairs = BitField(pairs)
-
-    def pick_longer(lang: str):
-        known, marked = KnownWords(known_words.test(lang)), known_pairs.test(lang)
+    def pick(lang: str):
+        marked = pairs.test(lang)
 
         def longer(words: list[bytes], starts: int) -> list[bytes]:
-            joined = [known[a] and known[b] and marked(a + b" " + b)
-                      for a, b in zip(words, words[1:])]
+            joined = [marked(a + b" " + b) for a, b in zip(words, words[1:])]
             found = []
             for i, ahead in enumerate(joined[:starts]):
                 size = 2
@@ -178,9 +196,7 @@ def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
 
         return longer
 
-    longer = frequent(count_phrases(chunks, pick_longer))
-    return words.unionAll(pairs).unionAll(longer).withColumn(
-        "size", F.size(F.split("phrase", " ")))
+    return pick
 
 
 def words_of(phrase: str, start: str, size: str) -> str:
@@ -221,15 +237,22 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
     `a` counts the phrase, `l` and `r` its two parts at the weakest cut and `n` all words of the
     language. A phrase is left out if a longer one that holds it occurs `covered` percent as often.
     """
-    spark: SparkSession = docs.sparkSession
+    spark = docs.sparkSession
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    frequent = (F.col("f") >= least) | (F.col("phrase") == ALL_WORDS.decode())
+    counted = count_words(texts).filter(frequent).checkpoint()
+    words = counted.filter(F.col("phrase") != ALL_WORDS.decode())
     path = f"{scratch_dir(spark, 'collocations')}/chunks"
-    parse_chunks(texts).write.parquet(path)
+    parse_chunks(texts, BitField(words)).write.parquet(path)
     chunks = spark.read.parquet(path)
-    phrases = frequent_phrases(chunks, least)
+    pairs = count_phrases(chunks, lambda lang: lambda words, starts: [
+        a + b" " + b for a, b in zip(words[:starts], words[1:])]).filter(frequent).checkpoint()
+    longer = count_phrases(chunks, longer_phrases(BitField(pairs))).filter(frequent).checkpoint()
+    phrases = words.unionAll(pairs).unionAll(longer).withColumn("size", F.size(F.split("phrase", " ")))
+
     kept = (score_phrases(phrases).join(part_counts(phrases), ["lang", "phrase"], "left")
             .filter(f"longer is null or cast(longer as decimal(38, 0)) * 100 < a * {covered}BD"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
-    words = chunks.groupBy("lang").agg(F.sum(F.col("starts") * F.col("weight")).alias("n"))
-    return best.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    totals = counted.filter(F.col("phrase") == ALL_WORDS.decode()).select("lang", F.col("f").alias("n"))
+    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

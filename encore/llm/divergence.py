@@ -14,7 +14,6 @@ rows.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,20 +26,21 @@ from pyspark.sql import functions as F
 
 from encore.llm.tidy import frees_shuffles
 
-TERM = re.compile(rb"[a-z\x80-\xff]+")
+# Lower-cases A-Z and turns all other ASCII characters but a-z into spaces.
+LETTERS = bytes(byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
 SCALE = 1_000_000_000
 SHARD_TERMS = 2048
 # Bytes of perfect hashes that one round broadcasts.
 ROUND_BYTES = 64 << 20
 # What a task holds at once: texts, counted terms, and dense slots.
 TEXTS_AT_ONCE = 500
-TERMS_HELD = 300_000
+TERMS_HELD = 800_000
 SLOTS_HELD = 8 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_terms(text: str | None) -> list[bytes]:
-    return TERM.findall((text or "").encode().lower())
+    return (text or "").encode().translate(LETTERS).split()
 
 
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
