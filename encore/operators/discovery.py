@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def artist_year_plays(fact: DataFrame) -> DataFrame:
-    """Plays per listener, artist and UTC year, for plays with a known artist."""
-    return (fact.where(F.col("artist_id").isNotNull())
-            .groupBy("listener_id", "artist_id", F.year("played_at").alias("calendar_year"))
-            .agg(F.count(F.lit(1)).alias("plays")))
+def artist_year_plays(totals: DataFrame) -> DataFrame:
+    """Plays per listener, artist and UTC year, for plays with a known artist.
+
+    ``totals`` are ``listening.track_totals`` per year with ``artist_id``.
+    """
+    return (totals.where(F.col("artist_id").isNotNull())
+            .groupBy("listener_id", "artist_id", "calendar_year").agg(F.sum("plays").alias("plays")))
 
 
 def first_year_heard(artist_years: DataFrame) -> DataFrame:
@@ -37,11 +39,13 @@ def artist_discovery(first_years: DataFrame) -> DataFrame:
         share.alias("new_artist_share"), (F.lit(1.0) - share).alias("repeat_artist_share"))
 
 
-def monthly_discovery(fact: DataFrame) -> DataFrame:
-    """Per listener and month: plays of newly discovered versus known artists, and new artists."""
-    per_month = (fact.where(F.col("artist_id").isNotNull())
-                 .groupBy("listener_id", "artist_id", F.trunc(F.to_date("played_at"), "month").alias("month"))
-                 .agg(F.count(F.lit(1)).alias("plays")))
+def monthly_discovery(totals: DataFrame) -> DataFrame:
+    """Per listener and month: plays of newly discovered versus known artists, and new artists.
+
+    ``totals`` are ``listening.track_totals`` per month with ``artist_id``.
+    """
+    per_month = (totals.where(F.col("artist_id").isNotNull())
+                 .groupBy("listener_id", "artist_id", "month").agg(F.sum("plays").alias("plays")))
     w = Window.partitionBy("listener_id", "artist_id")
     marked = per_month.withColumn("is_new", F.col("month") == F.min("month").over(w))
     grouped = marked.groupBy("listener_id", "month").agg(

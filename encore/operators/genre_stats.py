@@ -9,11 +9,14 @@ from encore.functions import pct_half_up
 from encore.operators.genres import UNKNOWN
 
 
-def genre_share(star: DataFrame) -> DataFrame:
-    """Each genre's share of a listener's yearly plays, ``unknown`` removed before the total."""
-    counts = (star.where(F.col("genre_name") != UNKNOWN)
+def genre_share(totals: DataFrame) -> DataFrame:
+    """Each genre's share of a listener's yearly plays, ``unknown`` removed before the total.
+
+    ``totals`` are ``listening.track_totals`` per year with ``genre_name``.
+    """
+    counts = (totals.where(F.col("genre_name") != UNKNOWN)
               .groupBy("listener_id", F.col("calendar_year").cast("int").alias("calendar_year"), "genre_name")
-              .agg(F.count(F.lit(1)).alias("play_count")))
+              .agg(F.sum("plays").alias("play_count")))
     total = F.sum("play_count").over(Window.partitionBy("listener_id", "calendar_year"))
     return counts.select("listener_id", "calendar_year", "genre_name", "play_count",
                          pct_half_up(F.col("play_count"), total).alias("pct"))
@@ -37,6 +40,23 @@ def top_genre_buckets(bucket_share: DataFrame, k: int = 10) -> DataFrame:
             .select("listener_id", "calendar_year", "rank", "genre_bucket", "play_count", "pct"))
 
 
+def genre_bucket_trend(totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each genre bucket's share of a listener's plays per month, ``unknown`` left out.
+
+    ``totals`` are ``listening.track_totals`` per month with ``genre_name``.
+    """
+    known = totals.where(F.col("genre_name") != UNKNOWN).groupBy("listener_id", "month", "genre_name").agg(
+        F.sum("plays").alias("plays"))
+    counts = (known.join(lookup, "genre_name", "left")
+              .groupBy("listener_id", "month", F.coalesce("bucket", "genre_name").alias("genre_bucket"))
+              .agg(F.sum("plays").alias("play_count")))
+    total = F.sum("play_count").over(Window.partitionBy("listener_id", "month"))
+    return counts.select(
+        "listener_id", F.year("month").alias("calendar_year"), F.month("month").alias("calendar_month"),
+        F.col("month").alias("period"), "genre_bucket", "play_count",
+        (F.lit(100.0) * F.col("play_count") / total).alias("pct"))
+
+
 def genre_entropy(shares: DataFrame) -> DataFrame:
     """Shannon entropy (bits) of each listener-year's genre distribution.
 
@@ -52,40 +72,35 @@ def genre_entropy(shares: DataFrame) -> DataFrame:
 
 
 def _skip_stats(df: DataFrame, key: str) -> DataFrame:
-    grouped = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count_if(F.coalesce(F.col("reason_end") == "fwdbtn", F.lit(False))).alias("skips"))
+    grouped = df.groupBy(key).agg(F.sum("plays").alias("plays"), F.sum("skips").alias("skips"))
     return grouped.select(key, F.col("plays").cast("bigint"), F.col("skips").cast("bigint"),
                           (F.col("skips") / F.col("plays")).cast("double").alias("skip_rate"))
 
 
-def skip_rate_by_artist(fact: DataFrame) -> DataFrame:
+def skip_rate_by_artist(totals: DataFrame) -> DataFrame:
     """Share of each artist's plays ended with the forward button (the skipped flag is unused)."""
-    return _skip_stats(fact.where(F.col("artist_id").isNotNull()), "artist_id")
+    return _skip_stats(totals.where(F.col("artist_id").isNotNull()), "artist_id")
 
 
-def skip_rate_by_genre(star: DataFrame) -> DataFrame:
+def skip_rate_by_genre(totals: DataFrame) -> DataFrame:
     """Share of plays ended with the forward button per final genre, ``unknown`` included."""
-    return _skip_stats(star, "genre_name")
+    return _skip_stats(totals, "genre_name")
 
 
-def artist_genre_profile(fact: DataFrame, artists: DataFrame, artist_bridge: DataFrame,
-                         genres: DataFrame, lookup: DataFrame) -> DataFrame:
+def artist_genre_profile(totals: DataFrame, artists: DataFrame, artist_primary: DataFrame,
+                         lookup: DataFrame) -> DataFrame:
     """Per artist: primary genre, its bucket, plays, listeners and on-genre share of plays.
 
-    Plays are first counted per (artist, genre) and per (artist, listener), so the artist
-    join runs on aggregated rows.
+    ``totals`` are ``listening.track_totals`` with ``artist_id`` and ``genre_name``.
     """
-    with_artist = fact.where(F.col("artist_id").isNotNull())
-    per_genre = with_artist.groupBy("artist_id", "genre_id").agg(F.count(F.lit(1)).alias("n"))
+    with_artist = totals.where(F.col("artist_id").isNotNull())
+    per_genre = with_artist.groupBy("artist_id", "genre_name").agg(F.sum("plays").alias("n"))
     listeners = (with_artist.select("artist_id", "listener_id").distinct()
                  .groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners")))
-    primary = (artist_bridge.join(genres, "genre_id")
-               .select("artist_id", F.col("genre_id").alias("primary_genre_id"),
-                       F.col("genre_name").alias("primary_genre")))
+    primary = artist_primary.select("artist_id", F.col("genre").alias("primary_genre"))
     plays = (per_genre.join(primary, "artist_id", "left").groupBy("artist_id").agg(
         F.sum("n").alias("plays"),
-        F.sum(F.when(F.col("genre_id") == F.col("primary_genre_id"), F.col("n")).otherwise(0)).alias("on_genre")))
+        F.sum(F.when(F.col("genre_name") == F.col("primary_genre"), F.col("n")).otherwise(0)).alias("on_genre")))
     out = (artists.select("artist_id", "artist_name").join(primary, "artist_id", "left")
            .join(lookup.withColumnRenamed("genre_name", "primary_genre"), "primary_genre", "left")
            .join(plays, "artist_id", "left").join(listeners, "artist_id", "left"))

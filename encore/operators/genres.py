@@ -7,10 +7,11 @@ order. A track without a valid tag of its own takes its artist's genre, else ``u
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import strip_all
+from encore.operators.ids import with_dense_ids
 from encore.operators.joins import broadcast_if_small
 
 UNKNOWN = "unknown"
@@ -134,16 +135,22 @@ def track_final_genre(played: DataFrame, track_primary: DataFrame, artist_primar
     return joined.select("track_id", genre.alias("genre"), source.alias("genre_source"))
 
 
-def dim_genre(final: DataFrame, artist_primary: DataFrame) -> DataFrame:
+def dim_genre(final: DataFrame, artist_primary: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Distinct genres of tracks and of artists, numbered 1.. in binary name order.
 
-    The list is bounded by the tag vocabulary, so the numbering window sees few rows.
+    With ``known`` (``genre_id, genre_name`` of an earlier build) its genres keep their ids, and new
+    ones are numbered after the largest.
     """
     names = (final.select(F.col("genre").alias("genre_name"))
              .unionByName(artist_primary.select(F.col("genre").alias("genre_name")))
              .where(F.col("genre_name").isNotNull()).distinct())
-    return names.select(F.row_number().over(Window.orderBy("genre_name")).cast("int").alias("genre_id"),
-                        "genre_name")
+    if known is None:
+        return with_dense_ids(names, ["genre_name"], "genre_id").select(
+            F.col("genre_id").cast("int").alias("genre_id"), "genre_name")
+    kept = names.join(known.select("genre_id", "genre_name"), "genre_name").select("genre_id", "genre_name")
+    last = known.agg(F.max("genre_id")).first()[0] or 0
+    fresh = with_dense_ids(names.join(known, "genre_name", "left_anti"), ["genre_name"], "genre_id", last)
+    return kept.unionByName(fresh.select(F.col("genre_id").cast("int").alias("genre_id"), "genre_name"))
 
 
 def bridge_track_genre(final: DataFrame, genres: DataFrame) -> DataFrame:

@@ -120,20 +120,33 @@ def mood_by_year(fact: DataFrame, tracks: DataFrame) -> DataFrame:
         weighted("danceability"))
 
 
-def artist_time(fact: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+def track_totals(plays: DataFrame, period: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Plays, skips and listening time per listener and track, and per ``calendar_year`` or ``month``.
+
+    Statistics of artists and genres start from these totals: what a track belongs to is joined to one
+    row per listener and track instead of one per play. ``keep`` names columns that a track determines.
+    """
+    periods = {"calendar_year": F.year("played_at"), "month": F.trunc(F.to_date("played_at"), "month")}
+    keys = [periods[period].alias(period)] if period else []
+    return plays.groupBy("listener_id", "track_id", *keys, *keep).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if(F.col("reason_end") == "fwdbtn").alias("skips"),
+        F.sum("ms_played").alias("total_ms"))
+
+
+def artist_time(totals: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     keys = ["listener_id"] + (extra_keys or [])
-    return (fact.where(F.col("artist_id").isNotNull())
-            .groupBy(*keys, "artist_id").agg(F.sum("ms_played").alias("total_ms")))
+    return (totals.where(F.col("artist_id").isNotNull())
+            .groupBy(*keys, "artist_id").agg(F.sum("total_ms").alias("total_ms")))
 
 
-def top_artists_by_time(fact: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
+def top_artists_by_time(totals: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """Each listener's ``k`` artists with the most listening time, ties by artist id.
 
     ``row_number() <= k`` lets Spark keep only the top rows per group before the shuffle.
     """
-    totals = artist_time(fact)
+    times = artist_time(totals)
     w = Window.partitionBy("listener_id").orderBy(F.desc_nulls_last("total_ms"), F.asc("artist_id"))
-    ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = times.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.join(artists.select("artist_id", "artist_name"), "artist_id", "left").select(
         "listener_id", F.col("rank").cast("int").alias("rank"), "artist_id", "artist_name",
         F.col("total_ms").cast("bigint").alias("total_ms"))

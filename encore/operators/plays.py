@@ -33,6 +33,18 @@ def music_plays(history: DataFrame) -> DataFrame:
     )
 
 
+def deduplicate(play_history: DataFrame) -> DataFrame:
+    """Each play once, where repeated or overlapping export files hold it several times.
+
+    Rows are the same play if all columns but the file and the place in it agree, null with null. The
+    play keeps the file and place of its first copy, and ``copies`` counts all of them.
+    """
+    content = [c for c in play_history.columns if c not in ("export_file", "file_pos")]
+    first = play_history.groupBy(*content).agg(
+        F.min(F.struct("export_file", "file_pos")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return first.select("first.*", *content, "copies").select(*play_history.columns, "copies")
+
+
 def unique_tracks(plays: DataFrame, with_position: bool = False) -> DataFrame:
     """One row per track from its first play in file order (export_file, then file_pos).
 

@@ -9,31 +9,31 @@ from encore.functions import round_half_up_minutes
 from encore.operators import discovery, genre_stats, listening
 
 
-def year_in_review(fact: DataFrame, star: DataFrame) -> DataFrame:
+def year_in_review(totals: DataFrame) -> DataFrame:
     """One row per listener and year: volume, variety, top artist, top genre, new-artist share.
 
-    Each part is aggregated to listener-year grain on its own (tracks, artists, genres)
-    before the parts are joined, so no step holds distinct values of a group in memory.
+    Everything comes from one table, ``listening.track_totals`` per year with ``artist_id`` and
+    ``genre_name``. Each part is aggregated to listener-year grain on its own before the parts are
+    joined, so no step holds distinct values of a group in memory.
     """
-    year = F.year("played_at").alias("calendar_year")
-    base = fact.groupBy("listener_id", year).agg(
-        F.count(F.lit(1)).cast("bigint").alias("plays"), F.sum("ms_played").alias("ms"))
-    tracks = (fact.select("listener_id", year, "track_id").distinct()
-              .groupBy("listener_id", "calendar_year").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_tracks")))
-    artist_ms = listening.artist_time(fact.withColumn("calendar_year", F.year("played_at")), ["calendar_year"])
+    # One row per track, so rows are distinct tracks.
+    base = totals.groupBy("listener_id", "calendar_year").agg(
+        F.sum("plays").cast("bigint").alias("plays"), F.sum("total_ms").alias("ms"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_tracks"))
+    artist_ms = listening.artist_time(totals, ["calendar_year"])
     artists = artist_ms.groupBy("listener_id", "calendar_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("distinct_artists"))
     w = Window.partitionBy("listener_id", "calendar_year").orderBy(F.desc_nulls_last("total_ms"), F.asc("artist_id"))
     top_artist = (artist_ms.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1)
                   .select("listener_id", "calendar_year", F.col("artist_id").alias("top_artist_id")))
-    shares = genre_stats.genre_share(star)
+    shares = genre_stats.genre_share(totals)
     gw = Window.partitionBy("listener_id", "calendar_year").orderBy(F.desc("play_count"), F.asc("genre_name"))
     top_genre = (shares.withColumn("r", F.row_number().over(gw)).where(F.col("r") == 1)
                  .select("listener_id", "calendar_year", F.col("genre_name").alias("top_genre")))
-    disc = discovery.artist_discovery(discovery.first_year_heard(discovery.artist_year_plays(fact))).select(
+    disc = discovery.artist_discovery(discovery.first_year_heard(discovery.artist_year_plays(totals))).select(
         "listener_id", "calendar_year", "new_artist_share")
     keys = ["listener_id", "calendar_year"]
-    out = (base.join(tracks, keys, "left").join(artists, keys, "left").join(top_artist, keys, "left")
+    out = (base.join(artists, keys, "left").join(top_artist, keys, "left")
            .join(top_genre, keys, "left").join(disc, keys, "left"))
     return out.select(
         "listener_id", F.col("calendar_year").cast("int"), "plays",

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import date_key, release_year
+from encore.operators.ids import with_dense_ids
 from encore.operators.joins import broadcast_if_small, join_hot_split
+from encore.session import checkpoint_root
 
 PLAY_FIELDS = ["played_at", "ms_played", "shuffled", "skipped", "reason_start", "reason_end", "offline"]
 
@@ -26,14 +28,12 @@ def assert_unique_tracks(enriched: DataFrame) -> None:
             "enriched track ids repeat: " + ", ".join(f"{r.track_id} x{r['count']}" for r in dup))
 
 
-def with_play_ids(plays: DataFrame, offset: int = 0, name: str = "staging_id") -> DataFrame:
+def with_play_ids(plays: DataFrame, name: str = "staging_id") -> DataFrame:
     """A distinct positive id per play, assigned in the scan stage before any shuffle.
 
-    The id is ``offset + 1 + monotonically_increasing_id()``: partition index in the high
-    bits, row number within the partition in the low bits. Appended loads pass the largest
-    existing id as ``offset``.
+    The ids have gaps between partitions. ``ids.close_gaps`` closes them once the plays are written.
     """
-    return plays.withColumn(name, (F.monotonically_increasing_id() + F.lit(offset + 1)).cast("bigint"))
+    return plays.withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def staging(plays: DataFrame, enriched: DataFrame, hot_tracks: list | None = None) -> DataFrame:
@@ -154,6 +154,25 @@ def upsert_keep_existing(target: DataFrame, rows: DataFrame, keys: list[str]) ->
     return target.unionByName(insert_if_absent(target, rows, keys).select(*target.columns))
 
 
+def upsert_dimensions(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions and bridges of ``old`` with the keys that only ``new`` has; existing rows win.
+
+    Genres keep their ids and new names are numbered after them, so the bridge rows of ``new`` get the
+    id that their genre has in the result. A track or artist with a genre keeps it.
+    """
+    out = {name: upsert_keep_existing(old[name], new[name], [key]) for name, key in (
+        ("dim_date", "date_key"), ("dim_artist", "artist_id"), ("dim_album", "album_id"),
+        ("dim_track", "track_id"))}
+    last = old["dim_genre"].agg(F.max("genre_id")).first()[0] or 0
+    names = insert_if_absent(old["dim_genre"], new["dim_genre"], ["genre_name"]).select("genre_name")
+    added = with_dense_ids(names, ["genre_name"], "genre_id", last)
+    out["dim_genre"] = old["dim_genre"].unionByName(added.withColumn("genre_id", F.col("genre_id").cast("int")))
+    for name, key in (("bridge_track_genre", "track_id"), ("bridge_artist_genre", "artist_id")):
+        named = new[name].join(new["dim_genre"], "genre_id").select(key, "genre_name")
+        out[name] = upsert_keep_existing(old[name], named.join(out["dim_genre"], "genre_name"), [key])
+    return out
+
+
 def _count_rule(table: str, rule: str, violations: DataFrame) -> DataFrame:
     return violations.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
@@ -167,15 +186,21 @@ def _pk_rules(table: str, df: DataFrame, keys: list[str]) -> list[DataFrame]:
     return [_count_rule(table, f"{name} not null", nulls), _count_rule(table, f"{name} unique", dups)]
 
 
-def _fk_rule(table: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def _fk_rule(table: str, child: DataFrame, key: str, parent: DataFrame, parent_key: str,
+             rows: Column | None = None) -> DataFrame:
     # Reduce the child to one row per key first, so a hot key never gathers in one task.
-    per_key = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    count = F.count(F.lit(1)) if rows is None else rows
+    per_key = child.where(F.col(key).isNotNull()).groupBy(key).agg(count.alias("n"))
     orphans = per_key.join(parent.select(F.col(parent_key).alias(key)), key, "left_anti")
     return _count_rule(table, f"{key} references {parent_key}", orphans)
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of every key, uniqueness, not-null and reference rule, one row per rule."""
+    """Violations of every key, uniqueness, not-null and reference rule, one row per rule.
+
+    The fact's plays are counted once per combination of track, artist, album and genre, and once per
+    day, and the rules look at those few rows. Only the uniqueness of ``listen_id`` needs every play.
+    """
     t = tables
     rules = []
     rules += _pk_rules("dim_date", t["dim_date"], ["date_key"])
@@ -184,18 +209,25 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     rules += _pk_rules("dim_genre", t["dim_genre"], ["genre_id"])
     rules += _pk_rules("dim_genre", t["dim_genre"], ["genre_name"])
     rules += _pk_rules("dim_track", t["dim_track"], ["track_id"])
-    rules += _pk_rules("fact_listening_history", t["fact_listening_history"], ["listen_id"])
     rules += _pk_rules("bridge_track_genre", t["bridge_track_genre"], ["track_id", "genre_id"])
     rules += _pk_rules("bridge_artist_genre", t["bridge_artist_genre"], ["artist_id", "genre_id"])
-    fact = t["fact_listening_history"]
-    not_null = fact.select(F.when(F.col("date_key").isNull() | F.col("track_id").isNull(), 1)
-                           .otherwise(0).alias("n"))
-    rules.append(_count_rule("fact_listening_history", "date_key, track_id not null", not_null))
-    rules.append(_fk_rule("fact_listening_history", fact, "date_key", t["dim_date"], "date_key"))
-    rules.append(_fk_rule("fact_listening_history", fact, "track_id", t["dim_track"], "track_id"))
-    rules.append(_fk_rule("fact_listening_history", fact, "genre_id", t["dim_genre"], "genre_id"))
-    rules.append(_fk_rule("fact_listening_history", fact, "artist_id", t["dim_artist"], "artist_id"))
-    rules.append(_fk_rule("fact_listening_history", fact, "album_id", t["dim_album"], "album_id"))
+
+    name, plays = "fact_listening_history", t["fact_listening_history"]
+    checkpoint_root(plays.sparkSession)
+    parents = {"track_id": "dim_track", "artist_id": "dim_artist", "album_id": "dim_album",
+               "genre_id": "dim_genre"}
+    no_key = F.col("date_key").isNull() | F.col("track_id").isNull()
+    fact = plays.groupBy(*parents).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("listen_id").isNull()).alias("no_id"),
+        F.count_if(no_key).alias("no_key")).checkpoint()
+    repeated = (plays.where(F.col("listen_id").isNotNull()).groupBy("listen_id")
+                .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+    rules.append(_count_rule(name, "listen_id not null", fact.select(F.col("no_id").alias("n"))))
+    rules.append(_count_rule(name, "listen_id unique", repeated))
+    rules.append(_count_rule(name, "date_key, track_id not null", fact.select(F.col("no_key").alias("n"))))
+    rules.append(_fk_rule(name, plays, "date_key", t["dim_date"], "date_key"))
+    rules += [_fk_rule(name, fact, key, t[parent], key, F.sum("n")) for key, parent in parents.items()]
+
     rules.append(_fk_rule("dim_track", t["dim_track"], "artist_id", t["dim_artist"], "artist_id"))
     rules.append(_fk_rule("dim_track", t["dim_track"], "album_id", t["dim_album"], "album_id"))
     for bridge, key, parent in (("bridge_track_genre", "track_id", "dim_track"),

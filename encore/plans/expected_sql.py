@@ -168,6 +168,10 @@ fact AS (
          CAST(year(m.played_at) AS INTEGER) AS calendar_year
   FROM mp m JOIN final f ON f.track_id = m.track_id JOIN dim_genre g ON g.genre_name = f.genre
 ),
+heard AS (
+  SELECT listener_id, artist_id, count(*) OVER (PARTITION BY artist_id) AS n
+  FROM (SELECT DISTINCT listener_id, artist_id FROM fact WHERE artist_id IS NOT NULL)
+),
 sess_pts AS (
   SELECT listener_id, played_at, count(*) AS plays, sum(ms_played) AS ms FROM fact GROUP BY 1, 2
 ),
@@ -485,6 +489,34 @@ FROM fact GROUP BY 1, 2, 3""",
     "streaming_staging_ingest": "SELECT listener_id, track_id, played_at, ms_played, reason_end, offline FROM mp",
 })
 
+QUERIES.update({
+    "genre_bucket_trend": """
+SELECT listener_id, calendar_year, CAST(month(played_at) AS INTEGER) AS calendar_month,
+       CAST(date_trunc('month', played_at) AS DATE) AS period,
+       coalesce(b.bucket, f.genre_name) AS genre_bucket, count(*) AS play_count,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY listener_id, date_trunc('month', played_at)) AS pct
+FROM fact f LEFT JOIN genre_buckets b ON b.genre = lower(trim(f.genre_name))
+WHERE f.genre_name <> 'unknown'
+GROUP BY listener_id, calendar_year, calendar_month, date_trunc('month', played_at), genre_bucket""",
+    "related_artists": """
+SELECT artist_id, CAST(rank AS INTEGER) AS rank, related_artist_id, common_listeners, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY similarity DESC, related_artist_id) AS rank FROM (
+    SELECT a.artist_id, b.artist_id AS related_artist_id, count(*) AS common_listeners,
+           count(*) / (any_value(a.n) + any_value(b.n) - count(*)) AS similarity
+    FROM heard a JOIN heard b ON a.listener_id = b.listener_id AND a.artist_id <> b.artist_id
+    GROUP BY a.artist_id, b.artist_id HAVING count(*) >= 2))
+WHERE rank <= 10""",
+    "deduplicated_history": """
+SELECT arg_min(export_file, (export_file, file_pos)) AS export_file,
+       arg_min(file_pos, (export_file, file_pos)) AS file_pos, listener_id,
+       CAST(timezone('UTC', CAST(ts AS TIMESTAMPTZ)) AS TIMESTAMP) AS played_at, ms_played, spotify_track_uri,
+       spotify_episode_uri, master_metadata_track_name, reason_start, reason_end, count(*) AS copies
+FROM play_history
+GROUP BY listener_id, ts, platform, ms_played, conn_country, master_metadata_track_name,
+         master_metadata_album_artist_name, master_metadata_album_album_name, spotify_track_uri, episode_name,
+         spotify_episode_uri, reason_start, reason_end, shuffle, skipped, offline, incognito_mode""",
+})
+
 # Queries whose ids are open (any distinct positive value): compared without the id column.
 OPEN_ID_COLUMNS = {"star_join": "listen_id", "staging_load": "staging_id", "warehouse_build": "listen_id"}
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import (discovery, enrich, genre_stats, genres, listening, plays,
+from encore.operators import (discovery, enrich, genre_stats, genres, listening, plays, related,
                               reports, sessions, warehouse)
 from encore.plans.model import ListeningModel
 from encore.sources import caches
@@ -163,9 +163,8 @@ FACT_PLAY_COLUMNS = ["listen_id", "listener_id", "track_id", "played_at", "ms_pl
                      "skipped", "reason_start", "reason_end", "offline"]
 
 
-def _fact(spark, root, artist: bool = False) -> DataFrame:
-    cols = FACT_PLAY_COLUMNS + (["artist_id", "album_id"] if artist else [])
-    return model(spark, root).fact_columns(*cols)
+def _fact(spark, root) -> DataFrame:
+    return model(spark, root).fact_columns(*FACT_PLAY_COLUMNS)
 
 
 def monthly_listening(spark: SparkSession, root: str) -> DataFrame:
@@ -205,17 +204,23 @@ def mood_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def top_artists_by_time(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     m = model(spark, root)
-    return listening.top_artists_by_time(m.fact_columns("listener_id", "artist_id", "ms_played"),
-                                         m.star_schema.dim_artist, k)
+    return listening.top_artists_by_time(m.totals("artist_id"), m.star_schema.dim_artist, k)
 
 
 def genre_share(spark: SparkSession, root: str) -> DataFrame:
-    return genre_stats.genre_share(model(spark, root).star_schema.star)
+    return genre_stats.genre_share(model(spark, root).totals("genre_name", period="calendar_year"))
 
 
 def genre_bucket_share(spark: SparkSession, root: str) -> DataFrame:
-    star = model(spark, root).star_schema
-    return genre_stats.genre_bucket_share(genre_stats.genre_share(star.star), star.genre_bucket_lookup)
+    m = model(spark, root)
+    shares = genre_stats.genre_share(m.totals("genre_name", period="calendar_year"))
+    return genre_stats.genre_bucket_share(shares, m.star_schema.genre_bucket_lookup)
+
+
+def genre_bucket_trend(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return genre_stats.genre_bucket_trend(m.totals("genre_name", period="month"),
+                                          m.star_schema.genre_bucket_lookup)
 
 
 def top_genre_buckets(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -223,29 +228,30 @@ def top_genre_buckets(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def genre_entropy(spark: SparkSession, root: str) -> DataFrame:
-    return genre_stats.genre_entropy(genre_stats.genre_share(model(spark, root).star_schema.star))
+    return genre_stats.genre_entropy(genre_share(spark, root))
 
 
 def skip_rate_by_artist(spark: SparkSession, root: str) -> DataFrame:
-    return genre_stats.skip_rate_by_artist(_fact(spark, root, artist=True))
+    return genre_stats.skip_rate_by_artist(model(spark, root).totals("artist_id"))
 
 
 def skip_rate_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    return genre_stats.skip_rate_by_genre(model(spark, root).star_schema.star)
+    return genre_stats.skip_rate_by_genre(model(spark, root).totals("genre_name"))
 
 
 def artist_genre_profile(spark: SparkSession, root: str) -> DataFrame:
-    star = model(spark, root).star_schema
-    return genre_stats.artist_genre_profile(star.fact, star.dim_artist, star.bridge_artist_genre,
-                                            star.dim_genre, star.genre_bucket_lookup)
+    m = model(spark, root)
+    star = m.star_schema
+    return genre_stats.artist_genre_profile(m.totals("artist_id", "genre_name"), star.dim_artist,
+                                            star.artist_primary_genre, star.genre_bucket_lookup)
 
 
 def artist_year_plays(spark: SparkSession, root: str) -> DataFrame:
-    return discovery.artist_year_plays(_fact(spark, root, artist=True))
+    return discovery.artist_year_plays(model(spark, root).totals("artist_id", period="calendar_year"))
 
 
 def first_year_heard(spark: SparkSession, root: str) -> DataFrame:
-    return discovery.first_year_heard(discovery.artist_year_plays(_fact(spark, root, artist=True)))
+    return discovery.first_year_heard(artist_year_plays(spark, root))
 
 
 def artist_discovery(spark: SparkSession, root: str) -> DataFrame:
@@ -253,12 +259,19 @@ def artist_discovery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_discovery(spark: SparkSession, root: str) -> DataFrame:
-    return discovery.monthly_discovery(_fact(spark, root, artist=True))
+    return discovery.monthly_discovery(model(spark, root).totals("artist_id", period="month"))
 
 
 def year_in_review(spark: SparkSession, root: str) -> DataFrame:
-    star = model(spark, root).star_schema
-    return reports.year_in_review(star.fact, star.star)
+    totals = model(spark, root).totals("artist_id", "genre_name", period="calendar_year")
+    return reports.year_in_review(totals.checkpoint())
+
+
+def related_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every artist the artists whose listeners overlap most with its own."""
+    artists = enrich.flatten_tracks(read_table(spark, root, "track_catalog")).select("track_id", "artist_id")
+    heard = _plays(spark, root).select("listener_id", "track_id").distinct()
+    return related.related_artists(heard.join(artists, "track_id"), k)
 
 
 def sessions_job(spark: SparkSession, root: str, gap_minutes: float = 30) -> DataFrame:

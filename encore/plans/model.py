@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators import enrich, genres, plays, warehouse
+from encore.operators import enrich, genres, listening, plays, warehouse
 from encore.operators.joins import hot_keys, hot_keys_from_counts, join_hot_split
 from encore.sources.history import scan_history
 from encore.session import checkpoint_root, scratch_dir
@@ -32,8 +32,9 @@ class StarSchema:
 
     def __init__(self, staged: DataFrame, enriched: DataFrame, keywords: DataFrame, blocked: DataFrame,
                  buckets: DataFrame, hot_tracks: list | None = None, materialize: bool = True,
-                 first_plays: DataFrame | None = None):
+                 first_plays: DataFrame | None = None, known_genres: DataFrame | None = None):
         self.staged = staged
+        self.known_genres = known_genres
         self.first_plays = first_plays
         self.enriched = enriched
         self.keywords = keywords
@@ -93,7 +94,7 @@ class StarSchema:
 
     @cached_property
     def dim_genre(self) -> DataFrame:
-        return self._cut(genres.dim_genre(self.track_final_genre, self.artist_primary_genre))
+        return self._cut(genres.dim_genre(self.track_final_genre, self.artist_primary_genre, self.known_genres))
 
     @cached_property
     def bridge_track_genre(self) -> DataFrame:
@@ -238,5 +239,20 @@ class ListeningModel:
         return plays_cols.select(*columns)
 
 
+    def totals(self, *names: str, period: str | None = None) -> DataFrame:
+        """``listening.track_totals`` with ``artist_id`` or ``genre_name`` of each track.
+
+        Every played track has exactly one row in the joined tables, so no play is lost or doubled.
+        """
+        rows = listening.track_totals(self.plays_with_ids, period)
+        if "artist_id" in names:
+            rows = join_hot_split(rows, self.enriched.select("track_id", "artist_id"), "track_id", "left",
+                                  self.hot_tracks)
+        if "genre_name" in names:
+            genre = self.star_schema.track_final_genre.select("track_id", F.col("genre").alias("genre_name"))
+            rows = join_hot_split(rows, genre, "track_id", "inner", self.hot_tracks)
+        return rows
+
+
 def fact_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("calendar_year", F.year("played_at"))

@@ -1,16 +1,19 @@
-"""Bringing the track, feature and tag caches up to date through outside lookups.
+"""Bringing the track, feature and tag caches up to date through lookups.
 
-Pending keys are split into rounds by a hash of the key. Each round looks its keys up,
-writes the lookup results once, merges them into the cache and saves a new snapshot, so a
-stopped refresh resumes from the newest snapshot and never asks again for a cached key.
-Failed lookups are not cached and stay pending.
+A refresh keeps numbered folders under one folder: the answers of each round, then a new snapshot of
+the cache with all of them. Pending keys are split into rounds by a hash. A refresh that was stopped
+goes on from the last snapshot and the answers written since, so it never repeats a request that was
+answered. Failed lookups are not cached and stay pending.
+
+``ask(pending, key)`` does the lookups: it takes the pending keys and returns rows of
+``operators.lookup.LOOKUP_SCHEMA``.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,123 +21,142 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.operators import enrich
-from encore.operators.lookup import FAILED, FOUND, MISSING, lookup_batches
+from encore.operators.lookup import FAILED, FOUND, LOOKUP_SCHEMA, lookup_batches, recorded_lookup
 from encore.sources import store
 
+METADATA, FEATURES, TAGS = "metadata", "features", "tags"
+# Requests per key before a lookup counts as failed, and keys per request.
+ATTEMPTS = {METADATA: 5, FEATURES: 4, TAGS: 3}
+BATCH_SIZES = {METADATA: 1, FEATURES: enrich.FEATURE_BATCH_SIZE, TAGS: 1}
+
 TAG_PAYLOAD = T.StructType([
     T.StructField("track_toptags", T.ArrayType(schemas.WEIGHTED_TAG), True),
     T.StructField("artist_toptags", T.ArrayType(schemas.WEIGHTED_TAG), True),
 ])
-
-
 # A track lookup answers with the service's track object; the catalog keeps these fields.
 TRACK_PAYLOAD = T.StructType(
-    [T.StructField("id", T.StringType(), True)]
-    + [f for f in schemas.TRACK_CATALOG.fields if f.name not in ("track_id", "fetched_at")])
+    [f for f in schemas.TRACK_CATALOG.fields if f.name not in ("track_id", "fetched_at")])
 
+Ask = Callable[[DataFrame, str], DataFrame]
 
-def _snapshot_path(folder: str) -> str:
-    return f"{folder}/snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
+def fetching(service: str, fetch: Callable[[list], dict], **options) -> Ask:
+    """Asks a function of the caller with the settings of ``service``; see ``lookup_batches``."""
+    settings = {"batch_size": BATCH_SIZES[service], "attempts": ATTEMPTS[service], **options}
+    return partial(lookup_batches, fetch=fetch, **settings)
 
-def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
-    """The newest snapshot folder written under ``folder``, or None."""
-    names = [n for n in store.list_names(spark, folder) if n.startswith("snapshot-")]
-    return f"{folder}/{names[-1]}" if names else None
 
+def recorded(service: str, replies: DataFrame) -> Ask:
+    """Asks recorded replies; see ``recorded_lookup``."""
+    return partial(recorded_lookup, replies=replies, service=service, attempts=ATTEMPTS[service])
 
-def _rounds(df: DataFrame, key: str, n: int):
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(n))
-    return [df.where(bucket == i) for i in range(n)]
 
+@dataclass(frozen=True)
+class Refreshed:
+    """A snapshot's folder, the cache it holds, and the keys whose lookup failed."""
 
-def refresh_feature_cache(spark: SparkSession, tracks: DataFrame, cache: DataFrame, fetch: Callable,
-                          folder: str, batch_size: int = enrich.FEATURE_BATCH_SIZE, attempts: int = 4,
-                          retry_nulls: bool = False, rounds: int = 1, partitions: int | None = None) -> str:
-    """Look up pending track features and save the updated cache; returns the snapshot path.
+    path: str
+    cache: DataFrame
+    failed: DataFrame
 
-    A found payload is the JSON of the 11 features; a missing key is cached as null.
+
+def _written(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the complete folders of a refresh, in order."""
+    return [name for name in store.list_names(spark, folder)
+            if store.exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
+def _next_path(spark: SparkSession, folder: str, kind: str) -> str:
+    return f"{folder}/{len(store.list_names(spark, folder)):06d}-{kind}"
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete snapshot folder written under ``folder``, or None."""
+    names = [name for name in _written(spark, folder) if name.endswith("-snapshot")]
+    return f"{folder}/{names[-1]}" if names else None
+
+
+def _refresh(spark: SparkSession, cache: DataFrame, key: str, pending_in: Callable[[DataFrame], DataFrame],
+             ask: Ask, cached_rows: Callable[[DataFrame], DataFrame], folder: str, rounds: int) -> Refreshed:
+    """Asks for the keys that ``pending_in(cache)`` lists and writes the cache with their answers."""
+    start = latest_snapshot(spark, folder)
+    current = spark.read.parquet(start) if start else cache
+
+    def answers() -> DataFrame:
+        since = [f"{folder}/{name}" for name in _written(spark, folder)
+                 if name.endswith("-answers") and (start is None or f"{folder}/{name}" > start)]
+        return spark.read.schema(LOOKUP_SCHEMA).parquet(*since) if since else spark.createDataFrame(
+            [], LOOKUP_SCHEMA)
+
+    pending = pending_in(current).select(key)
+    for turn in range(rounds):
+        settled = answers().where(F.col("status") != FAILED).select(F.col("key").alias(key))
+        due = pending.where(F.pmod(F.xxhash64(key), F.lit(rounds)) == turn).join(settled, key, "left_anti")
+        store.write_table(ask(due, key), _next_path(spark, folder, "answers"))
+    settled = answers().where(F.col("status") != FAILED)
+    fresh = cached_rows(settled)
+    path = _next_path(spark, folder, "snapshot")
+    store.write_table(current.join(fresh.select(key), key, "left_anti").unionByName(fresh), path)
+    failed = (answers().where(F.col("status") == FAILED).select(F.col("key").alias(key)).distinct()
+              .join(settled.select(F.col("key").alias(key)), key, "left_anti"))
+    return Refreshed(path, spark.read.parquet(path), failed)
+
+
+def refresh_feature_cache(spark: SparkSession, tracks: DataFrame, cache: DataFrame, ask: Ask, folder: str,
+                          retry_nulls: bool = False, rounds: int = 1) -> Refreshed:
+    """Looks up pending track features; a missing key is cached as null.
+
+    A found payload is the JSON of the 11 features. ``retry_nulls`` asks for cached misses again.
     """
-    current = cache.select("track_id", "features", "cached_at")
-    path = None
-    pending = enrich.pending_feature_keys(tracks, current, retry_nulls)
-    for part in _rounds(pending, "track_id", rounds):
-        results_path = f"{folder}/lookups-{uuid.uuid4().hex[:12]}"
-        store.write_table(lookup_batches(part, "track_id", fetch, batch_size, attempts, partitions), results_path)
-        results = spark.read.parquet(results_path).where(F.col("status") != FAILED)
-        fresh = results.select(
+    def rows(settled: DataFrame) -> DataFrame:
+        return settled.select(
             F.col("key").alias("track_id"),
             F.when(F.col("status") == FOUND, F.from_json("payload", schemas.FEATURES)).alias("features"),
             F.current_timestamp().alias("cached_at"))
-        merged = current.join(fresh.select("track_id"), "track_id", "left_anti").unionByName(fresh)
-        path = _snapshot_path(folder)
-        store.write_table(merged, path)
-        current = spark.read.parquet(path)
-    if path is None:
-        path = _snapshot_path(folder)
-        store.write_table(current, path)
-    return path
 
+    return _refresh(spark, cache.select("track_id", "features", "cached_at"), "track_id",
+                    lambda current: enrich.pending_feature_keys(tracks, current, retry_nulls), ask, rows,
+                    folder, rounds)
 
-def refresh_tag_cache(spark: SparkSession, tracks: DataFrame, tag_cache: DataFrame, fetch: Callable,
-                      folder: str, attempts: int = 3, rounds: int = 1, partitions: int | None = None) -> str:
-    """Look up the tag cache keys of ``tracks`` it does not hold; misses are cached as [].
 
-    ``fetch`` answers one key per request: JSON ``{"track_toptags": [...], "artist_toptags": [...]}``.
+def refresh_tag_cache(spark: SparkSession, tracks: DataFrame, tag_cache: DataFrame, ask: Ask, folder: str,
+                      rounds: int = 1) -> Refreshed:
+    """Looks up the tag cache keys of ``tracks`` it does not hold; misses are cached as [].
+
+    A found payload is JSON: ``{"track_toptags": [...], "artist_toptags": [...]}``.
     """
-    current = tag_cache.select(*schemas.TAG_RESPONSES.fieldNames())
     keyed = enrich.with_tag_key(tracks).where(F.col("lookup_key").isNotNull())
     names = keyed.groupBy("lookup_key").agg(F.min(F.struct("artist_name", "track_name")).alias("n"))
-    pending = enrich.pending_tag_keys(tracks, current)
-    path = None
-    for part in _rounds(pending, "lookup_key", rounds):
-        results_path = f"{folder}/lookups-{uuid.uuid4().hex[:12]}"
-        store.write_table(lookup_batches(part, "lookup_key", fetch, 1, attempts, partitions), results_path)
-        results = spark.read.parquet(results_path).where(F.col("status").isin(FOUND, MISSING))
+
+    def rows(settled: DataFrame) -> DataFrame:
         parsed = F.from_json("payload", TAG_PAYLOAD)
         empty = F.array().cast(T.ArrayType(schemas.WEIGHTED_TAG))
-        fresh = (results.join(names, results["key"] == names["lookup_key"])
-                 .select(F.col("key").alias("lookup_key"), F.col("n.artist_name").alias("artist_name"),
-                         F.col("n.track_name").alias("track_name"),
-                         F.coalesce(parsed.getField("track_toptags"), empty).alias("track_toptags"),
-                         F.coalesce(parsed.getField("artist_toptags"), empty).alias("artist_toptags"),
-                         F.current_timestamp().alias("fetched_at")))
-        merged = current.join(fresh.select("lookup_key"), "lookup_key", "left_anti").unionByName(fresh)
-        path = _snapshot_path(folder)
-        store.write_table(merged, path)
-        current = spark.read.parquet(path)
-    if path is None:
-        path = _snapshot_path(folder)
-        store.write_table(current, path)
-    return path
-
-
-def refresh_track_catalog(spark: SparkSession, tracks: DataFrame, catalog: DataFrame, fetch: Callable,
-                          folder: str, attempts: int = 5, rounds: int = 1, partitions: int | None = None) -> str:
-    """Look up the played track ids the catalog does not hold, one id per request.
-
-    ``fetch`` answers with the JSON track object (``id``, ``name``, ``artists``, ``album``
-    and the scalar fields). Only found tracks with a name are cached: a track that is not
-    found, or whose lookup failed after ``attempts`` tries, stays pending for the next run.
+        return (settled.join(names, settled["key"] == names["lookup_key"])
+                .select("lookup_key", "n.artist_name", "n.track_name",
+                        F.coalesce(parsed["track_toptags"], empty).alias("track_toptags"),
+                        F.coalesce(parsed["artist_toptags"], empty).alias("artist_toptags"),
+                        F.current_timestamp().alias("fetched_at")))
+
+    return _refresh(spark, tag_cache.select(*schemas.TAG_RESPONSES.fieldNames()), "lookup_key",
+                    lambda current: enrich.pending_tag_keys(tracks, current), ask, rows, folder, rounds)
+
+
+def refresh_track_catalog(spark: SparkSession, tracks: DataFrame, catalog: DataFrame, ask: Ask,
+                          folder: str, rounds: int = 1) -> Refreshed:
+    """Looks up the played track ids that the catalog does not hold.
+
+    A found payload is the JSON track object. Tracks that are not found are not cached, so the next
+    refresh asks for them again.
     """
-    current = catalog.select(*schemas.TRACK_CATALOG.fieldNames())
-    pending = tracks.select("track_id").distinct().join(current.select("track_id"), "track_id", "left_anti")
-    path = None
-    for part in _rounds(pending, "track_id", rounds):
-        results_path = f"{folder}/lookups-{uuid.uuid4().hex[:12]}"
-        store.write_table(lookup_batches(part, "track_id", fetch, 1, attempts, partitions), results_path)
-        found = spark.read.parquet(results_path).where(F.col("status") == FOUND)
-        parsed = found.select(F.col("key").alias("track_id"), F.from_json("payload", TRACK_PAYLOAD).alias("t"))
+    def pending(current: DataFrame) -> DataFrame:
+        return tracks.select("track_id").distinct().join(current.select("track_id"), "track_id", "left_anti")
+
+    def rows(settled: DataFrame) -> DataFrame:
+        track = settled.where(F.col("status") == FOUND).select(
+            F.col("key").alias("track_id"), F.from_json("payload", TRACK_PAYLOAD).alias("t"))
         no_artists = F.array().cast(T.ArrayType(schemas.ARTIST))
-        fields = [F.coalesce(F.col("t.artists"), no_artists).alias("artists") if f.name == "artists"
-                  else F.col(f"t.{f.name}").alias(f.name) for f in TRACK_PAYLOAD.fields if f.name != "id"]
-        fresh = parsed.where(F.col("t.name").isNotNull()).select(
-            "track_id", *fields, F.current_timestamp().alias("fetched_at"))
-        merged = current.join(fresh.select("track_id"), "track_id", "left_anti").unionByName(fresh)
-        path = _snapshot_path(folder)
-        store.write_table(merged, path)
-        current = spark.read.parquet(path)
-    if path is None:
-        path = _snapshot_path(folder)
-        store.write_table(current, path)
-    return path
+        return track.select("track_id", "t.*", F.current_timestamp().alias("fetched_at")).withColumn(
+            "artists", F.coalesce("artists", no_artists))
+
+    return _refresh(spark, catalog.select(*schemas.TRACK_CATALOG.fieldNames()), "track_id", pending, ask,
+                    rows, folder, rounds)

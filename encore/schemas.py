@@ -76,6 +76,17 @@ TAG_RESPONSES = _struct(
     ("fetched_at", T.TimestampType(), False),
 )
 
+# Export files as they arrive, each with the text of the whole file.
+NEW_EXPORTS = _struct(
+    ("export_id", L, False), ("wave", I, False), ("delivered_at", T.TimestampType(), False),
+    ("listener_id", L, False), ("export_file", S, False), ("body", S, False),
+)
+# Recorded answers of the lookup services, one row per request.
+SERVICE_REPLIES = _struct(
+    ("reply_id", L, False), ("service", S, False), ("lookup_key", S, False), ("attempt", I, False),
+    ("status", I, False), ("body", S, False),
+)
+
 GENRE_KEYWORDS = _struct(("keyword", S, False))
 BLOCKED_TAGS = _struct(("tag_name", S, False))
 GENRE_BUCKETS = _struct(("genre", S, False), ("bucket", S, False))
@@ -111,9 +122,12 @@ DIM_TRACK_COLUMNS = ["track_id", "track_uri", "track_name", "duration_ms", "popu
                      "explicit", "track_number", "disc_number"] + FEATURE_NAMES + [
                      "artist_id", "album_id", "all_artist_names"]
 
-FACT_COLUMNS = ["listen_id", "listener_id", "date_key", "track_id", "artist_id", "album_id",
-                "played_at", "ms_played", "shuffled", "skipped", "reason_start", "reason_end",
-                "offline", "genre_id"]
+FACT = T.StructType(
+    [T.StructField("listen_id", L, False), T.StructField("listener_id", L, False),
+     T.StructField("date_key", I, False), T.StructField("track_id", S, False),
+     T.StructField("artist_id", S, True), T.StructField("album_id", S, True)]
+    + PLAY_COLUMNS.fields + [T.StructField("genre_id", I, True)])
+FACT_COLUMNS = FACT.fieldNames()
 
 # English names, in calendar order, used for dimension labels.
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]

@@ -6,10 +6,38 @@ found") and is kept as a row, never dropped.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+from json.decoder import scanstring
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore import schemas
+from encore.sources import store
+
+# The values of the three JSON cache files: a flat track, its audio features, its ranked tags.
+CACHE_VALUES = {
+    "metadata": T.StructType([
+        T.StructField(name, dtype, True) for name, dtype in (
+            ("track_id", schemas.S), ("track_name", schemas.S), ("duration_ms", schemas.I),
+            ("popularity", schemas.I), ("explicit", schemas.B), ("track_number", schemas.I),
+            ("disc_number", schemas.I), ("artist_id", schemas.S), ("artist_name", schemas.S),
+            ("all_artist_ids", schemas.STR_ARRAY), ("all_artist_names", schemas.STR_ARRAY),
+            ("album_id", schemas.S), ("album_name", schemas.S), ("album_release_date", schemas.S),
+            ("album_type", schemas.S), ("album_total_tracks", schemas.I))]),
+    "features": schemas.FEATURES,
+    "tags": T.StructType([T.StructField("track_tags", schemas.STR_ARRAY, True),
+                          T.StructField("artist_tags", schemas.STR_ARRAY, True)]),
+}
+SPACE = re.compile(r"[ \t\n\r]*")
+ENTRIES_AT_ONCE = 5_000
+
 
 def feature_cache_rows(feature_cache: DataFrame) -> DataFrame:
     """The feature cache snapshot as rows; ``found`` tells a hit from a cached miss."""
@@ -17,20 +45,100 @@ def feature_cache_rows(feature_cache: DataFrame) -> DataFrame:
         "track_id", F.col("features").isNotNull().alias("found"), "features", "cached_at")
 
 
+def object_entries(text: str) -> Iterator[tuple[str, str]]:
+    """(key, JSON text of the value) of one JSON object; anything else, or half of one, raises."""
+    value = json.JSONDecoder()
+
+    def after_space(at: int, expected: str = "") -> int:
+        at = SPACE.match(text, at).end()
+        if expected and text[at:at + 1] not in tuple(expected):
+            raise ValueError(f"not a complete JSON object: expected one of {expected} at character {at}")
+        return at
+
+    at = after_space(after_space(0, "{") + 1, '"}')
+    while text[at] == '"':
+        key, at = scanstring(text, at + 1)
+        start = after_space(after_space(at, ":") + 1)
+        end = value.raw_decode(text, start)[1]
+        yield key, text[start:end]
+        at = after_space(end, ",}")
+        if text[at] == ",":
+            at = after_space(at + 1, '"')
+    if after_space(at + 1) != len(text):
+        raise ValueError(f"text after the end of a JSON object at character {at + 1}")
+
+
 def read_json_object_cache(spark: SparkSession, path: str, value_schema: T.DataType,
                            key_name: str = "key", value_name: str = "value") -> DataFrame:
     """Import a cache stored as one JSON object ``{key: value, ...}``.
 
-    Null values survive as rows with a null value. A missing file is an empty cache.
+    Null values survive as rows with a null value. If a key repeats, its last value counts. A missing
+    file is an empty cache and a truncated one raises.
+
+    One task walks through the file's text entry by entry and hands the entries on in small batches;
+    their values are parsed where the rows go next. A file may have up to 2 GB.
+    """
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], T.StructType([
+            T.StructField(key_name, T.StringType(), False), T.StructField(value_name, value_schema, True)]))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["value"]:
+                entries = enumerate(object_entries(text.as_py().removeprefix("﻿")))
+                while some := list(islice(entries, ENTRIES_AT_ONCE)):
+                    yield pa.RecordBatch.from_pylist(
+                        [{"place": place, "key": key, "value": value} for place, (key, value) in some],
+                        pa.schema([("place", pa.int64()), ("key", pa.string()), ("value", pa.string())]))
+
+    entries = (spark.read.text(path, wholetext=True).select("value")
+               .mapInArrow(split, "place bigint, key string, value string"))
+    last = entries.groupBy("key").agg(F.max_by("value", "place").alias("value"))
+    parsed = F.when(F.col("value") != "null", F.from_json("value", value_schema, {"mode": "FAILFAST"}))
+    return last.select(F.col("key").alias(key_name), parsed.alias(value_name))
+
+
+def all_cache_rows(imported: dict[str, DataFrame]) -> DataFrame:
+    """The imported caches in one table, with the fields of all values as columns."""
+    fields = {field.name: field.dataType for schema in CACHE_VALUES.values() for field in schema.fields
+              if field.name != "track_id"}
+
+    def rows(name: str) -> DataFrame:
+        own = CACHE_VALUES[name].fieldNames()
+        return imported[name].select(
+            F.lit(name).alias("cache"), F.col("key").alias("cache_key"),
+            F.col("value").isNotNull().alias("found"),
+            *[(F.col(f"value.{field}") if field in own else F.lit(None)).cast(dtype).alias(field)
+              for field, dtype in fields.items()])
+
+    return reduce(DataFrame.unionByName, map(rows, CACHE_VALUES))
+
+
+def enrichment_caches(imported: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The imported caches in the form of the tables that enrichment reads, by table name.
+
+    Ranked tags get equal weights, so they keep their order.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out_schema = T.StructType([T.StructField(key_name, T.StringType(), False),
-                               T.StructField(value_name, value_schema, True)])
-    if not fs.exists(hadoop_path):
-        return spark.createDataFrame([], out_schema)
-    text = spark.read.option("wholetext", True).text(path)
-    parsed = text.select(F.from_json("value", T.MapType(T.StringType(), value_schema),
-                                     {"mode": "FAILFAST"}).alias("m"))
-    return parsed.select(F.explode("m").alias(key_name, value_name))
+    track, now = F.col("value"), F.current_timestamp()
+    credits = F.coalesce(F.arrays_zip(track["all_artist_ids"], track["all_artist_names"]), F.array())
+    album = F.when(F.coalesce(*[track[f"album_{name}"].cast("string") for name in
+                                ("id", "name", "release_date", "type", "total_tracks")]).isNotNull(),
+                   F.struct(track["album_id"], track["album_name"], track["album_release_date"],
+                            track["album_type"], track["album_total_tracks"]))
+    catalog = imported["metadata"].where(track.isNotNull()).select(
+        F.col("key").alias("track_id"), track["track_name"].alias("name"),
+        *[track[name].alias(name) for name in ("duration_ms", "popularity", "explicit", "track_number", "disc_number")],
+        credits.cast(T.ArrayType(schemas.ARTIST)).alias("artists"), album.cast(schemas.ALBUM).alias("album"),
+        now.alias("fetched_at"))
+
+    def weighted(name: str):
+        tags = F.transform(track[name], lambda tag: F.struct(tag.alias("name"), F.lit("100").alias("weight")))
+        return F.coalesce(tags, F.array().cast(T.ArrayType(schemas.WEIGHTED_TAG)))
+
+    tags = imported["tags"].select(
+        F.col("key").alias("lookup_key"), F.substring_index("key", "||", 1).alias("artist_name"),
+        F.substring_index("key", "||", -1).alias("track_name"), weighted("track_tags").alias("track_toptags"),
+        weighted("artist_tags").alias("artist_toptags"), now.alias("fetched_at"))
+    features = imported["features"].select(
+        F.col("key").alias("track_id"), F.col("value").alias("features"), now.alias("cached_at"))
+    return {"track_catalog": catalog, "feature_cache": features, "tag_responses": tags}

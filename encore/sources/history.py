@@ -37,6 +37,28 @@ def read_history_table(spark: SparkSession, paths) -> DataFrame:
     return scan_history(raw)
 
 
+def export_entries(files: DataFrame) -> DataFrame:
+    """The entries of whole export files as ``play_history`` rows.
+
+    ``files`` holds ``listener_id``, ``export_file`` and ``body``, the file's text. Each entry keeps
+    its position, and fields it leaves out are null. A body that is not one complete JSON array
+    raises.
+    """
+    text = F.regexp_replace("body", r"^[\s\x{FEFF}]+|\s+$", "")
+    entries = F.from_json("body", T.ArrayType(schemas.EXPORT_ENTRY), {"mode": "FAILFAST"})
+    whole = text.startswith("[") & text.endswith("]") & entries.isNotNull()
+    checked = F.when(F.coalesce(whole, F.lit(False)), entries).otherwise(
+        F.raise_error(F.concat(F.lit("unreadable export file: "), F.col("export_file"))))
+    rows = files.select("listener_id", "export_file", F.posexplode(checked).alias("file_pos", "e"))
+    return rows.select("listener_id", "export_file", F.col("file_pos").cast("int").alias("file_pos"), "e.*")
+
+
+def latest_deliveries(new_exports: DataFrame) -> DataFrame:
+    """The last delivery of each export file; only ids are compared, not the files' texts."""
+    last = new_exports.groupBy("export_file").agg(F.max("export_id").alias("export_id"))
+    return new_exports.join(last.select("export_id"), "export_id", "left_semi")
+
+
 def read_export_files(spark: SparkSession, paths, listener_id: int | None = None) -> DataFrame:
     """Read raw export files (each a JSON array) keeping file order.
 
@@ -45,19 +67,7 @@ def read_export_files(spark: SparkSession, paths, listener_id: int | None = None
     when the files belong to one listener; otherwise it is null.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    text = (spark.read.option("wholetext", True).text(paths)
-            .select(F.col("_metadata.file_path").alias("export_file"), F.col("value")))
-    parsed = text.select(
-        "export_file",
-        F.from_json("value", T.ArrayType(schemas.EXPORT_ENTRY), {"mode": "FAILFAST"}).alias("entries"))
-    # A file that is not a JSON array at all parses to null in any mode; fail on it as well.
-    checked = parsed.select(
-        "export_file",
-        F.when(F.col("entries").isNull(),
-               F.raise_error(F.concat(F.lit("unreadable export file: "), F.col("export_file"))))
-        .otherwise(F.col("entries")).alias("entries"))
-    rows = checked.select("export_file", F.posexplode("entries").alias("file_pos", "e"))
-    raw = rows.select(
-        F.lit(listener_id).cast("bigint").alias("listener_id"), "export_file",
-        F.col("file_pos").cast("int").alias("file_pos"), "e.*")
-    return scan_history(raw)
+    files = spark.read.text(paths, wholetext=True).select(
+        F.lit(listener_id).cast("bigint").alias("listener_id"),
+        F.col("_metadata.file_path").alias("export_file"), F.col("value").alias("body"))
+    return scan_history(export_entries(files))

@@ -54,6 +54,11 @@ def publish(spark: SparkSession, root: str, build_id: str) -> str:
     return name
 
 
-def current_build(spark: SparkSession, root: str) -> str | None:
+def published_builds(spark: SparkSession, root: str) -> list[str]:
+    """Ids of all published builds of the warehouse at ``root``, oldest first."""
     names = [n for n in list_names(spark, f"{root}/{PUBLISHED}") if not n.startswith(".")]
-    return names[-1].split("-", 1)[1] if names else None
+    return [n.split("-", 1)[1] for n in names]
+
+
+def current_build(spark: SparkSession, root: str) -> str | None:
+    return next(reversed(published_builds(spark, root)), None)

@@ -19,10 +19,13 @@ TABLES = {
     "genre_buckets": schemas.GENRE_BUCKETS,
 }
 
+# Tables that a build does not need: files and answers that arrive later.
+ARRIVING = {"new_exports": schemas.NEW_EXPORTS, "service_replies": schemas.SERVICE_REPLIES}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema (no inference)."""
-    schema = TABLES[name]
+    schema = TABLES[name] if name in TABLES else ARRIVING[name]
     df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.select(*schema.fieldNames())
 

@@ -28,5 +28,5 @@ def test_hot_track_split_matches_plain_joins(spark, data_dir):
     assert _rows(split.fact.select(*cols)) == _rows(plain.fact.select(*cols))
     staged_cols = ["listener_id", "track_id", "played_at", "track_name", "artist_name", "valence"]
     assert _rows(split.staging.select(*staged_cols)) == _rows(plain.staging.select(*staged_cols))
-    assert _rows(genre_stats.genre_share(split.star_schema.star)) == \
-        _rows(genre_stats.genre_share(plain.star_schema.star))
+    assert _rows(genre_stats.genre_share(split.totals("genre_name", period="calendar_year"))) == \
+        _rows(genre_stats.genre_share(plain.totals("genre_name", period="calendar_year")))
