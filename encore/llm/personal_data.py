@@ -53,6 +53,8 @@ GIVEN_AWAY = {
 }
 KNOWN_FORM = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})$"
 CONTEXT = 24
+# Spans that are appended to a list at a time.
+SPANS_AT_ONCE = 128
 KINDS = list(GIVEN_AWAY)
 FEATURES = ["length", "digits", "upper", "lower", "turns", "distinct", "after_mark", "digit_first",
             "prefixed", "bracket", "after_name", *(f"is_{kind}" for kind in KINDS)]
@@ -63,7 +65,9 @@ def spans(text: Column, pattern: str, kind: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
+
+    def start(at: Column) -> Column:
+        return F.struct(at.alias("at"), none.alias("out"))
 
     def place(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.char_length(pair["gap"])
@@ -72,9 +76,29 @@ def spans(text: Column, pattern: str, kind: str) -> Column:
                         pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
 
+    def place_block(done: Column, block: Column) -> Column:
+        # A one-element list names the block's spans, so that they are placed once.
+        placed = F.array(F.aggregate(block, start(done["at"]), place))
+        return F.get(F.transform(placed, lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["out"], new["out"]).alias("out"))), 0)
+
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, place)["out"]).otherwise(none)
+    # Appending copies the list, so long lists are made of blocks.
+    blocks = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(SPANS_AT_ONCE)),
+                         lambda at: F.slice(pairs, at, F.lit(SPANS_AT_ONCE)))
+    placed = F.aggregate(blocks, start(F.lit(0)), place_block)["out"]
+    return F.when(F.size(found) > 0, placed).otherwise(none)
+
+
+def in_order(found: Column) -> Column:
+    """Spans by start, then kind as listed in `FORMATS` and `KINDS`, then end."""
+    rank = F.array(*map(F.lit, dict.fromkeys((*FORMATS, *KINDS))))
+    ranked = F.transform(found, lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(rank, s["kind"]).alias("rank"),
+        s["end"].alias("end"), s["kind"].alias("kind")))
+    return F.transform(F.array_sort(ranked), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
 
 
 def luhn(value: Column) -> Column:
@@ -101,12 +125,7 @@ def fixed_spans(text: Column) -> Column:
     """Valid spans of the fixed formats, by start and then kind as listed."""
     kinds = [F.filter(spans(text, pattern, kind), VALID[kind])
              for kind, pattern in FORMATS.items()]
-    rank = F.array(*map(F.lit, FORMATS))
-    ranked = F.transform(F.concat(*kinds), lambda s: F.struct(
-        s["start"].alias("start"), F.array_position(rank, s["kind"]).alias("rank"),
-        s["end"].alias("end"), s["kind"].alias("kind")))
-    return F.transform(F.array_sort(ranked), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return in_order(F.concat(*kinds))
 
 
 def given_away() -> Column:
@@ -201,8 +220,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id",
                                                   & (c["start"] < s["end"])))
     return (found.alias("f").join(chosen.alias("c"),
                                   F.col("f.id").eqNullSafe(F.col("c.id")), "left")
-            .select(F.col("f.id").alias(id_col), "fixed", F.array_sort(
-                F.concat("fixed", F.coalesce(free, none))).alias("spans")))
+            .select(F.col("f.id").alias(id_col), "fixed",
+                    in_order(F.concat("fixed", F.coalesce(free, none))).alias("spans")))
 
 
 def redact(text: Column, found: Column) -> Column:
