@@ -67,24 +67,30 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> Sequence[int]:
     end = list(range(1, n + 1))
     before = list(range(-1, n))
 
-    def put(start: int, value: int) -> None:
-        leaves[start] = value
+    def update(start: int) -> None:
         for below, above in inner:
             start //= FANOUT
             above[start] = min(below[start * FANOUT:(start + 1) * FANOUT])
 
+    rank_of = ranks.get
     while (least := min(top)) != NO_PAIR:
         start = least % n
         absorbed = end[start]
         stop = end[start] = end[absorbed]
         before[stop] = start
-        put(absorbed, NO_PAIR)
-        rank = ranks.get(piece[start:end[stop]]) if stop < n else None
-        put(start, NO_PAIR if rank is None else rank * n + start)
+        leaves[absorbed] = leaves[start] = NO_PAIR
+        if stop < n:
+            rank = rank_of(piece[start:end[stop]])
+            if rank is not None:
+                leaves[start] = rank * n + start
         left = before[start]
         if left >= 0:
-            rank = ranks.get(piece[left:stop])
-            put(left, NO_PAIR if rank is None else rank * n + left)
+            rank = rank_of(piece[left:stop])
+            leaves[left] = NO_PAIR if rank is None else rank * n + left
+        if inner:
+            update(absorbed)
+            update(start)
+            update(max(left, 0))
 
     ids, start = [], 0
     while start < n:
