@@ -6,6 +6,9 @@ is only possible between sets whose sizes differ by a factor of (2 - t) / t at m
 are not compared, nor templates of which the text lacks too many bigrams. Where matches overlap, the
 one that shares the most bigrams wins, then the most similar, then the first template.
 
+Similar notices can name different licences, so a passage must also have the names, qualifiers and
+versions of its template and no others ("Lesser", "NonCommercial", "version 2"), and no negation.
+
 The GPL and the Apache License are found by their title and opening, and by the header that they
 tell authors to use. Null and empty texts hold no notice.
 """
@@ -89,6 +92,24 @@ def gnu_opening(title: str, years: str) -> str:
 and distribute verbatim copies of this license document, but changing it is not allowed."""
 
 
+def gnu_notice(kind: str, version: str) -> str:
+    return f"This work is licensed under the GNU {kind}General Public License, version {version}."
+
+
+# The terms that Creative Commons licences add to attribution.
+CC_TERMS = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+CC_LICENSES = [(), ("NC",), ("SA",), ("ND",), ("NC", "SA"), ("NC", "ND")]
+
+
+def cc_notices() -> Iterator[tuple[str, str]]:
+    for terms in CC_LICENSES:
+        short = "-".join(("BY", *terms))
+        name = "-".join(("Attribution", *(CC_TERMS[term] for term in terms)))
+        yield f"CC-{short}-4.0", f"Licensed under CC {short} 4.0."
+        yield f"CC-{short}-4.0", (f"This work is licensed under a Creative Commons {name} 4.0 "
+                                  "International License.")
+
+
 # Notices and texts by SPDX identifier, as authors put them into files and pages.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -99,8 +120,12 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use "
                    "this file except in compliance with the License."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    ("GPL-2.0", gnu_notice("", "2")),
+    ("GPL-3.0", gnu_notice("", "3")),
+    ("LGPL-2.1", gnu_notice("Lesser ", "2.1")),
+    ("LGPL-3.0", gnu_notice("Lesser ", "3")),
+    ("AGPL-3.0", gnu_notice("Affero ", "3")),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under "
                 "the terms of the GNU General Public License as published by the Free Software "
                 "Foundation, either version 3 of the License, or any later version."),
@@ -110,10 +135,7 @@ NOTICES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose "
             "with or without fee is hereby granted."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
-                  "License."),
+    *cc_notices(),
     ("MIT", MIT),
     ("ISC", ISC),
     ("BSD-2-Clause", f"{BSD_2}\n{AS_IS}"),
@@ -137,6 +159,12 @@ NOTICES = [
                              "2000, 2001, 2002, 2007, 2008")),
 ]
 WORD = re.compile(r"\w+")
+# What tells licences with similar notices apart, in lower-cased words joined by spaces.
+SIGN = re.compile(r"\b(mit|apache|gnu|bsd|isc|mozilla|eclipse|lesser|library general|affero"
+                  r"|non ?commercial|no ?deriv\w*|share ?alike|nc|nd|sa|not|never|no longer)\b")
+VERSION = re.compile(r"\b(?:version|v|by|nc|nd|sa|attribution|\w*commercial|\w*alike|\w*derivatives) ?"
+                     r"(\d+)\b(?: ([1-9])\b)?")
+NEGATION = re.compile(r"(?:\b(?:not|never|no longer)|n['’]t)\b[^.!?;:]*$", re.IGNORECASE)
 
 
 Bigram = tuple[str, str]
@@ -154,6 +182,17 @@ def word_bigrams(text: str) -> list[Bigram]:
     return list(zip(words, words[1:]))
 
 
+def signs(words: list[str]) -> set[str | tuple[str, str]]:
+    """Names, qualifiers, negations and (major, minor) versions in lower-cased words."""
+    text = " ".join(words)
+    return {sign.replace(" ", "") for sign in SIGN.findall(text)} | set(VERSION.findall(text))
+
+
+@cache
+def template_signs(place: int) -> set[str | tuple[str, str]]:
+    return signs(WORD.findall(NOTICES[place][1].lower()))
+
+
 @cache
 def template_index() -> tuple[list[frozenset[Bigram]], dict[Bigram, list[int]]]:
     templates, holders = [], {}
@@ -217,8 +256,15 @@ def find_notices(text: str | None, least: float) -> Iterator[tuple[str, float, s
     words = list(WORD.finditer(text))
     lowered = [word.group().lower() for word in words]
     bigrams = list(zip(lowered, lowered[1:]))
+
+    def names_it(match: Match, place: int) -> bool:
+        before = text[words[max(match.start - 3, 0)].start():words[match.start].start()]
+        return (signs(lowered[match.start:match.end + 1]) == template_signs(place)
+                and not NEGATION.search(before))
+
     matches = [(match, -place) for place in likely
-               for match in template_matches(bigrams, templates[place], least)]
+               for match in template_matches(bigrams, templates[place], least)
+               if names_it(match, place)]
     taken, kept = bytearray(len(words)), []
     for match, place in sorted(matches, key=lambda m: (m[0].shared, m[0].score, m[1]), reverse=True):
         if not any(taken[match.start:match.end + 1]):

@@ -8,8 +8,9 @@ same text, the smallest id keeps it and the others lose it. Only where they diff
 windows compared.
 
 Windows are compared by 64-bit hashes. They are judged on the input, not on what is left. Null and
-empty texts have no windows and stay as they are. Ids should be unique and not null; rows that
-share an id never take anything from each other.
+empty texts have no windows and stay as they are, and so do rows without an id. Rows that share an id
+take nothing from each other; each loses what a smaller id has. An empty table gives an empty result.
+Only the id and the text are read, so other columns may have any name.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.tidy import frees_shuffles
 
-PLACE_BITS = np.uint64(28)
+PLACE_BITS = np.uint64(31)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
@@ -160,9 +161,9 @@ def without(text: Column, spans: Column, unit: Unit) -> Column:
 
 
 def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
-    """(id, spans): starts of the windows of each document that a smaller id has too."""
-    rows = (docs.select("id", F.explode_outer(runs(F.col("text"), unit)).alias("r"))
-            .filter("r is not null").select("id", "r.*"))
+    """(id, twin, spans): starts of the windows of each document that a smaller id has too."""
+    rows = (docs.select("id", "twin", F.explode_outer(runs(F.col("text"), unit)).alias("r"))
+            .filter("r is not null").select("id", "twin", "r.*"))
     # A count is less to move than ids; what is left is looked at more closely.
     again = rows.groupBy("anchor").count().filter("count > 1").select("anchor")
     rows = rows.join(again, "anchor", "left_semi").checkpoint()
@@ -170,19 +171,20 @@ def repeated_spans(docs: DataFrame, unit: Unit) -> DataFrame:
               .agg(F.min("id").alias("low"), F.max("id").alias("high"),
                    (F.min("run") == F.max("run")).alias("same"))
               .filter("low < high").select("anchor", "low", "same"))
-    met = rows.join(shared, "anchor").select("id", "start", "end", "low", "same").checkpoint()
-    whole = met.filter("same and id > low").select("id", "start", "end")
+    met = (rows.join(shared, "anchor")
+           .select("id", "twin", "start", "end", "low", "same").checkpoint())
+    whole = met.filter("same and id > low").select("id", "twin", "start", "end")
 
     span = F.struct("start", "end")
-    mixed = met.filter("not same").groupBy("id").agg(F.collect_list(span).alias("spans"))
-    windows = (docs.join(mixed, "id")
-               .select("id", F.explode(window_hashes(F.col("text"), F.col("spans"), unit))
-                       .alias("w")).select("id", "w.at", "w.window").checkpoint())
+    mixed = met.filter("not same").groupBy("id", "twin").agg(F.collect_list(span).alias("spans"))
+    windows = (docs.join(mixed, ["id", "twin"])
+               .select("id", "twin", F.explode(window_hashes(F.col("text"), F.col("spans"), unit))
+                       .alias("w")).select("id", "twin", "w.at", "w.window").checkpoint())
     first = (windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high"))
              .filter("low < high").select("window", "low"))
     single = (windows.join(first, "window").filter("id > low")
-              .select("id", F.col("at").alias("start"), (F.col("at") + 1).alias("end")))
-    return whole.unionAll(single).groupBy("id").agg(F.collect_list(span).alias("spans"))
+              .select("id", "twin", F.col("at").alias("start"), (F.col("at") + 1).alias("end")))
+    return whole.unionAll(single).groupBy("id", "twin").agg(F.collect_list(span).alias("spans"))
 
 
 @frees_shuffles
@@ -190,7 +192,10 @@ def remove_repeats(docs: DataFrame, unit: Unit, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Per document: n_units, n_removed, n_spans and the bytes that are kept."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Texts tell rows with the same id apart. Where ids are unique, nothing more is moved.
+    unique = docs.filter("id is not null").groupBy("id").count().filter("count > 1").isEmpty()
+    docs = docs.withColumn("twin", F.lit(0).cast("long") if unique else F.xxhash64("text"))
     spans = repeated_spans(docs, unit)
-    return (docs.join(spans, "id", "left")
+    return (docs.join(spans, ["id", "twin"], "left")
             .select("id", without(F.col("text"), F.col("spans"), unit).alias("r"))
             .select(F.col("id").alias(id_col), "r.*"))

@@ -269,6 +269,36 @@ def test_license_texts_however_wrapped(name, text, width):
         assert all(score > 0.9 for _, score, _ in found)
 
 
+@pytest.mark.parametrize("text, name", [
+    *((notice, name) for name, notice in licenses.cc_notices()),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("It is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 License.", None),
+    ("This project is not licensed under the terms of the MIT license.", None),
+    ("This project isn't licensed under the terms of the MIT license.", None),
+    ("This project is licensed under the terms of the BSD license.", None),
+    ("It is not. This project is licensed under the terms of the MIT license.", "MIT")])
+def test_similar_notices_name_their_own_license(text, name):
+    found = [row[0] for row in licenses.find_notices(f"Some words before. {text} And after.", 0.8)]
+    assert found == ([name] if name else [])
+
+
+@pytest.mark.parametrize("unit", [repeats.WORDS, repeats.BYTES], ids=["words", "bytes"])
+def test_repeats_among_rows_that_share_an_id(spark, unit):
+    """Made-up passage; rows of one id keep it, later ids lose it, rows without an id keep all."""
+    passage = " ".join(f"passage{i}" for i in range(20))
+    texts = [(1, passage), (1, f"{passage} more"), (2, f"start {passage}"), (2, "short"), (2, passage),
+             (2, None), (None, passage)]
+    docs = spark.createDataFrame([(i, text, 0) for i, text in texts], "doc_id long, text string, id int")
+    rows = repeats.remove_repeats(docs, unit).collect()
+    kept = sorted((row.doc_id or 0, bytes(row.kept).decode().strip()) for row in rows)
+    assert kept == [(0, passage), (1, passage), (1, f"{passage} more"), (2, ""), (2, ""), (2, "short"),
+                    (2, "start")]
+    assert repeats.remove_repeats(docs.limit(0), unit).count() == 0
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet").select("doc_id", "toxic")
