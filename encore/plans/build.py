@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import utc_wall_clock
-from encore.operators import discovery, enrich, genre_stats, genres, listening, plays, warehouse
+from encore.operators import dashboard, discovery, enrich, genre_stats, genres, listening, plays, warehouse
 from encore.operators.ids import close_gaps
-from encore.operators.joins import hot_keys_from_counts
+from encore.operators.joins import hot_keys_from_counts, join_hot_split
 from encore.plans.model import ListeningModel, StarSchema
 from encore.session import scratch_dir
 from encore.sources import enriched_files, store
@@ -333,3 +333,16 @@ def deduplicated_history(spark: SparkSession, root: str) -> DataFrame:
     return written.select("export_file", "file_pos", "listener_id", utc_wall_clock("ts").alias("played_at"),
                           "ms_played", "spotify_track_uri", "spotify_episode_uri",
                           "master_metadata_track_name", "reason_start", "reason_end", "copies")
+
+
+def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every total and subtotal of the dashboard, written as one table that it can read."""
+    model = ListeningModel(_sources(spark, root))
+    star = model.star_schema
+    buckets = star.track_final_genre.join(star.genre_bucket_lookup, F.col("genre") == F.col("genre_name"))
+    tracks = star.tracks.select("track_id", "artist_id").join(buckets.select("track_id", "bucket"), "track_id")
+    daily = join_hot_split(dashboard.daily_track_totals(model.plays_with_ids), tracks, "track_id", "inner",
+                           model.hot_tracks)
+    path = scratch_dir(spark, "dashboard-totals")
+    store.write_table(dashboard.dashboard_totals(daily.checkpoint()), path)
+    return spark.read.parquet(path)

@@ -498,6 +498,17 @@ SELECT listener_id, calendar_year, CAST(month(played_at) AS INTEGER) AS calendar
 FROM fact f LEFT JOIN genre_buckets b ON b.genre = lower(trim(f.genre_name))
 WHERE f.genre_name <> 'unknown'
 GROUP BY listener_id, calendar_year, calendar_month, date_trunc('month', played_at), genre_bucket""",
+    "dashboard_totals": """
+SELECT period, listener, by_genre, CASE WHEN by_genre THEN bucket ELSE 'all' END AS genre_bucket,
+       count(*) AS plays, CAST(sum(coalesce(ms_played, 0)) AS BIGINT) AS ms_played,
+       count(*) FILTER (reason_end = 'fwdbtn') AS skips, count(DISTINCT track_id) AS tracks,
+       count(DISTINCT artist_id) AS artists, count(DISTINCT listener_id) AS listeners,
+       count(DISTINCT CAST(played_at AS DATE)) AS days
+FROM (SELECT *, unnest(['all', strftime(played_at, '%Y'), strftime(played_at, '%Y-%m')]) AS period
+      FROM fact JOIN buckets USING (genre_name)) f,
+     (VALUES (false), (true)) AS g(by_genre), (VALUES (false), (true)) AS o(one),
+     LATERAL (SELECT CASE WHEN one THEN CAST(f.listener_id AS VARCHAR) ELSE 'all' END AS listener)
+GROUP BY ALL""",
     "related_artists": """
 SELECT artist_id, CAST(rank AS INTEGER) AS rank, related_artist_id, common_listeners, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY similarity DESC, related_artist_id) AS rank FROM (

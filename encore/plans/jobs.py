@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import (discovery, enrich, genre_stats, genres, listening, plays, related,
+from encore.operators import (collaborators, discovery, enrich, genre_stats, genres, listening, plays, related,
                               reports, sessions, warehouse)
 from encore.plans.model import ListeningModel
 from encore.sources import caches
@@ -274,6 +274,11 @@ def related_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return related.related_artists(heard.join(artists, "track_id"), k)
 
 
+def collaborator_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Genres of artists, also of those without a usable tag that are credited with others."""
+    return collaborators.spread_genres(read_table(spark, root, "track_catalog"), artist_primary_genre(spark, root))
+
+
 def sessions_job(spark: SparkSession, root: str, gap_minutes: float = 30) -> DataFrame:
     return sessions.sessions(_fact(spark, root), gap_minutes)
 

@@ -11,7 +11,8 @@ from helpers import assert_same, duck_connection, duck_rows, spark_rows
 QUERIES = {name: getattr(jobs, name) for name in expected_sql.QUERIES if hasattr(jobs, name)}
 QUERIES["sessions"] = jobs.sessions_job
 for _name in ("merge_feature_cache", "track_enrichment", "staging_load", "warehouse_build",
-              "enriched_csv_round_trip", "enriched_json_round_trip", "deduplicated_history"):
+              "enriched_csv_round_trip", "enriched_json_round_trip", "deduplicated_history",
+              "dashboard_totals"):
     QUERIES[_name] = getattr(build, _name)
 for _name in ("streaming_monthly_listening", "streaming_daily_plays", "streaming_sessions",
               "streaming_staging_ingest"):
@@ -21,7 +22,7 @@ ODD_SUBSET = ["music_plays", "unique_tracks", "flatten_features", "parsed_tags",
               "explode_tags", "track_final_genre", "dim_artist", "dim_album", "dim_track", "monthly_listening",
               "weekday_hour_minutes", "sessions", "top_artists_by_time", "year_in_review", "artist_genre_profile",
               "genre_share", "genre_bucket_trend", "skip_rate_by_artist", "monthly_discovery", "related_artists",
-              "deduplicated_history"]
+              "deduplicated_history", "dashboard_totals"]
 
 
 def _check(spark, folder, name):
