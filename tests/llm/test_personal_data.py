@@ -61,3 +61,14 @@ def test_many_matches_take_linear_time(spark):
 
     seconds(100)
     assert seconds(32_000) < 10 * seconds(8_000) + 1
+
+
+def test_trees_learn_from_every_proposal(spark):
+    # Made-up values; those after a name are few and come last by hash.
+    def proposals(n, name, before):
+        rows = spark.range(n).select(F.concat(F.lit(name), "id", F.lit("x7")).alias("value"),
+                                     F.lit(before).alias("before"), F.lit("secret").alias("kind"))
+        return rows.where(F.pmod(F.xxhash64("value"), F.lit(2)) == 1)
+
+    named = proposals(100_000, "made", "password=").orderBy(F.desc(F.xxhash64("value", "before", "kind"))).limit(40)
+    assert personal_data.train(proposals(42_000, "up", "").unionByName(named)) is not None
