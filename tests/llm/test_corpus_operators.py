@@ -177,6 +177,28 @@ def test_texts_around_one_common_passage(spark):
     assert found == component
 
 
+def test_near_copies_of_a_later_text_do_not_all_meet(spark, monkeypatch):
+    """Copies that are only similar to their original are joined through it, not pair by pair."""
+    pick = random.Random(4)
+    original = [f"word{i}" for i in range(200)]
+    texts = {120: " ".join(original)}
+    for i in range(120):
+        changed = {pick.randrange(k, k + 40) for k in range(5, 200, 50)}
+        texts[i] = " ".join(f"own{i}x{k}" if k in changed else word for k, word in enumerate(original))
+    met = []
+
+    def counted(pairs, sets, percent, linked=jaccard_join.linked):
+        pairs = pairs.checkpoint()
+        met.append(pairs.count())
+        return linked(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "linked", counted)
+    made = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(made).collect()}
+    assert found == dict.fromkeys(texts, 0)
+    assert sum(met) < 5 * len(texts)
+
+
 @pytest.mark.parametrize("unit", [repeats.WORDS, repeats.BYTES], ids=["words", "bytes"])
 def test_repeats_go_from_later_documents(docs, texts, unit):
     size, first, units = unit.window, {}, {}
