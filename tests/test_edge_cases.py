@@ -166,3 +166,17 @@ def test_empty_csv_input_writes_header_only(spark, scratch):
     empty = spark.createDataFrame([], schemas.ENRICHED)
     enriched_files.write_enriched_csv(empty, f"{scratch}/csv")
     assert enriched_files.read_enriched_csv(spark, f"{scratch}/csv").count() == 0
+
+
+def test_copies_are_looked_for_after_plays_are_dealt_out(spark, monkeypatch):
+    """No task sorts all the rows that it scans, and each gets a bounded share of them."""
+    rows = spark.range(400).select(
+        F.lit("file").alias("export_file"), F.col("id").cast("int").alias("file_pos"),
+        (F.col("id") % 200).alias("listener_id"), (F.col("id") % 5).cast("string").alias("reason_end"))
+    monkeypatch.setattr(plays, "ROWS_TO_SORT", 20)
+    once = plays.deduplicate(rows)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.split("Exchange")[1]
+    assert once.rdd.getNumPartitions() == 20
+    assert {(r.listener_id, r.file_pos, r.copies) for r in once.collect()} == {(i, i, 2) for i in range(200)}
