@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.operators import plays, warehouse
 from encore.operators.ids import close_gaps
-from encore.operators.joins import hot_keys_from_counts, join_hot_split
+from encore.operators.joins import broadcast_if_small, hot_keys_from_counts, join_hot_split
 from encore.plans import build, enrichment
 from encore.plans.model import StarSchema
 from encore.session import checkpoint_root, scratch_dir
@@ -97,7 +97,8 @@ def append_history(spark: SparkSession, sources: Sources, history: DataFrame, ro
                       hot, first_plays=summary.select("track_id", "first_played_at"),
                       known_genres=tables["dim_genre"])
     keys = build.write_dimensions(star, new.base)
-    changed = changed_keys(build.track_keys(spark, old.base), keys).checkpoint()
+    # Mostly few tracks change, and then the old plays need no shuffle to find theirs.
+    changed = broadcast_if_small(changed_keys(build.track_keys(spark, old.base), keys).checkpoint())
     parts = build.fact_parts(spark, old.base)
     years = {row[0] for row in join_hot_split(
         old_fact.select("track_id", F.year("played_at").alias("play_year")), changed.select("track_id"),

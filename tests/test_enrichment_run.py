@@ -153,6 +153,19 @@ def test_half_an_export_file_fails(spark, body):
         export_entries(files).collect()
 
 
+def test_files_of_one_part_are_parsed_by_many_tasks(spark):
+    files = spark.range(40).coalesce(1).selectExpr(
+        "id AS listener_id", "concat('f', id) AS export_file", """'[{"ts": "x"}]' AS body""")
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        tasks = export_entries(files).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(merged, before)
+    assert tasks > 1
+
+
 def test_only_the_last_delivery_of_a_file_counts(spark):
     rows = [(1, "a", '[{"ts": "1"}]'), (3, "a", ' [{"ts": "1"}, {"ts": "2", "other": 1}]\n'), (2, "b", "[]")]
     exports = spark.createDataFrame([(i, 9, f, b) for i, f, b in rows],
