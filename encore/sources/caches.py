@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import islice
 from json.decoder import scanstring
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,27 +47,61 @@ def feature_cache_rows(feature_cache: DataFrame) -> DataFrame:
         "track_id", F.col("features").isNotNull().alias("found"), "features", "cached_at")
 
 
-def object_entries(text: str) -> Iterator[tuple[str, str]]:
-    """(key, JSON text of the value) of one JSON object; anything else, or half of one, raises."""
-    value = json.JSONDecoder()
+def object_entries(pieces: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """(key, JSON text of the value) of one JSON object; anything else, or half of one, raises.
 
-    def after_space(at: int, expected: str = "") -> int:
-        at = SPACE.match(text, at).end()
-        if expected and text[at:at + 1] not in tuple(expected):
-            raise ValueError(f"not a complete JSON object: expected one of {expected} at character {at}")
-        return at
-
-    at = after_space(after_space(0, "{") + 1, '"}')
-    while text[at] == '"':
-        key, at = scanstring(text, at + 1)
-        start = after_space(after_space(at, ":") + 1)
-        end = value.raw_decode(text, start)[1]
+    The object's text comes in pieces, none of which ends within a number. Only entries that are not
+    finished are kept.
+    """
+    pieces, value, text, at = iter(pieces), json.JSONDecoder(), "", 0
+
+    def more() -> bool:
+        """Takes on at least as much as is left, so that a long entry is not read over and over."""
+        nonlocal text, at
+        got, size = [text[at:]], 0
+        for piece in pieces:
+            got.append(piece)
+            size += len(piece)
+            if size > len(got[0]):
+                break
+        text, at = "".join(got), 0
+        return size > 0
+
+    def at_end() -> bool:
+        nonlocal at
+        while (at := SPACE.match(text, at).end()) == len(text):
+            if not more():
+                return True
+        return False
+
+    def mark(expected: str) -> str:
+        nonlocal at
+        if at_end() or text[at] not in expected:
+            raise ValueError(f"not a complete JSON object: expected one of {expected} before {text[at:at + 20]!r}")
+        at += 1
+        return text[at - 1]
+
+    mark("{")
+    found = mark('"}')
+    while found == '"':
+        try:
+            key, end = scanstring(text, at)
+            colon = SPACE.match(text, end).end()
+            if text[colon] != ":":
+                raise ValueError(f"not a complete JSON object: no value for {key!r}")
+            start = SPACE.match(text, colon + 1).end()
+            end = value.raw_decode(text, start)[1]
+        except (ValueError, IndexError) as error:
+            if not more():
+                raise ValueError("not a complete JSON object: its last entry is cut off or not JSON") from error
+            continue
         yield key, text[start:end]
-        at = after_space(end, ",}")
-        if text[at] == ",":
-            at = after_space(at + 1, '"')
-    if after_space(at + 1) != len(text):
-        raise ValueError(f"text after the end of a JSON object at character {at + 1}")
+        at = end
+        found = mark(",}")
+        if found == ",":
+            found = mark('"')
+    if not at_end():
+        raise ValueError(f"text after the end of a JSON object: {text[at:at + 20]!r}")
 
 
 def read_json_object_cache(spark: SparkSession, path: str, value_schema: T.DataType,
@@ -76,23 +112,33 @@ def read_json_object_cache(spark: SparkSession, path: str, value_schema: T.DataT
     file is an empty cache and a truncated one raises.
 
     One task walks through the file's text entry by entry and hands the entries on in small batches;
-    their values are parsed where the rows go next. A file may have up to 2 GB.
+    their values are parsed where the rows go next. The text is read in pieces that end at colons, as
+    each entry has one, so the task holds a few entries at a time and a file may have any size.
     """
     if not store.exists(spark, path):
         return spark.createDataFrame([], T.StructType([
             T.StructField(key_name, T.StringType(), False), T.StructField(value_name, value_schema, True)]))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+        before = None
         for batch in batches:
-            for text in batch["value"]:
-                entries = enumerate(object_entries(text.as_py().removeprefix("﻿")))
-                while some := list(islice(entries, ENTRIES_AT_ONCE)):
-                    yield pa.RecordBatch.from_pylist(
-                        [{"place": place, "key": key, "value": value} for place, (key, value) in some],
-                        pa.schema([("place", pa.int64()), ("key", pa.string()), ("value", pa.string())]))
-
-    entries = (spark.read.text(path, wholetext=True).select("value")
-               .mapInArrow(split, "place bigint, key string, value string"))
+            blocks = batch["block"].to_numpy()
+            if (np.diff(blocks, prepend=before or 0) < 0).any():
+                raise ValueError(f"the parts of {path} were read out of order")
+            pieces = pa.ListArray.from_arrays([0, len(blocks)], batch["value"])
+            text = pc.binary_join(pieces, ":")[0].as_py()
+            yield text.removeprefix("\ufeff") if before is None else f":{text}"
+            before = blocks[-1]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = enumerate(object_entries(texts(batch for batch in batches if batch.num_rows)))
+        while some := list(islice(entries, ENTRIES_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(
+                [{"place": place, "key": key, "value": value} for place, (key, value) in some],
+                pa.schema([("place", pa.int64()), ("key", pa.string()), ("value", pa.string())]))
+
+    entries = (spark.read.text(path, lineSep=":").select("value", F.col("_metadata.file_block_start").alias("block"))
+               .coalesce(1).mapInArrow(split, "place bigint, key string, value string"))
     last = entries.groupBy("key").agg(F.max_by("value", "place").alias("value"))
     parsed = F.when(F.col("value") != "null", F.from_json("value", value_schema, {"mode": "FAILFAST"}))
     return last.select(F.col("key").alias(key_name), parsed.alias(value_name))

@@ -192,3 +192,42 @@ def test_json_caches_keep_keys_and_values_exactly(spark, scratch):
         file.write('{"t1": {"energy": 0.25}, "t2": nul')
     with pytest.raises(Exception):
         cache_jobs.import_caches(spark, scratch)["features"].collect()
+
+
+def test_json_objects_are_read_piece_by_piece():
+    """Only a few pieces may be taken before the first entry comes out."""
+    taken = []
+
+    def pieces():
+        for i in range(1000):
+            taken.append(i)
+            yield f'{"," if i else "{"} "k{i}'
+            yield '": {"a,}": "\\"'
+            yield f':", "b": [{i}]}}'
+        yield " } \n"
+
+    entries = caches.object_entries(pieces())
+    assert next(entries) == ("k0", '{"a,}": "\\":", "b": [0]}')
+    assert len(taken) < 5
+    assert [key for key, _ in entries] == [f"k{i}" for i in range(1, 1000)]
+    assert list(caches.object_entries([" ", "{", " }"])) == []
+
+
+@pytest.mark.parametrize("text", ["", "{", '{"a"', '{"a":', '{"a": 1', '{"a": 1,', '{"a": 1,}', '{"a": 1} x', "[]", '{"a" 1}'])
+def test_half_a_json_object_fails(text):
+    """Texts cut off or spoilt on purpose."""
+    with pytest.raises(ValueError):
+        list(caches.object_entries([text[:3], text[3:]]))
+
+
+def test_a_cache_file_of_many_blocks_is_read_in_order(spark, scratch):
+    with open(f"{scratch}/features.json", "w", encoding="utf-8") as file:
+        json.dump({f"t{i % 3000}:{i // 6000}": {"key": i} for i in range(9000)}, file)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20000")
+    try:
+        found = cache_jobs.import_caches(spark, scratch)["features"].select("key", "value.key").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert dict(map(tuple, found)) == {f"t{i % 3000}:{i // 6000}": i for i in range(9000)}
