@@ -73,8 +73,10 @@ def append_history(spark: SparkSession, sources: Sources, history: DataFrame, ro
     if loaded is not None:
         arrived = arrived.join(loaded.select("export_file", "file_pos"), ["export_file", "file_pos"], "left_anti")
     last = old_fact.agg(F.max("listen_id")).first()[0] or 0
-    placed = warehouse.with_play_ids(arrived).checkpoint()
-    store.write_table(close_gaps(placed, "staging_id", last), f"{new.base}/{NEW_PLAYS}")
+    # Parquet takes about half the space that a checkpoint of whole plays does.
+    placed = scratch_dir(spark, "placed-plays")
+    store.write_table(warehouse.with_play_ids(arrived), placed)
+    store.write_table(close_gaps(spark.read.parquet(placed), "staging_id", last), f"{new.base}/{NEW_PLAYS}")
     added = spark.read.parquet(f"{new.base}/{NEW_PLAYS}")
     if added.isEmpty():
         return old

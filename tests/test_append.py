@@ -83,6 +83,20 @@ def test_new_exports_equal_a_build_of_all_plays(spark, data_dir, sources, scratc
     assert sorted(loaded.select(*places).collect()) == sorted(music.select(*places).collect())
 
 
+def test_added_plays_are_not_checkpointed_whole(spark, sources, scratch, monkeypatch):
+    build.build_warehouse(spark, sources.replace(play_history=sources.play_history.where("ts < '2020'")), scratch)
+    seen, frame = [], type(sources.play_history)
+    checkpoint = frame.checkpoint
+
+    def noted(self, *args, **options):
+        seen.append(set(self.columns))
+        return checkpoint(self, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    append.append_history(spark, sources, sources.play_history, scratch)
+    assert seen and not any({"file_pos", "ms_played"} <= columns for columns in seen)
+
+
 def test_upserts_keep_existing_rows(spark):
     def star(rows):
         """Tables of tracks (id, artist, name, genre id) and genres, made up for the test."""
